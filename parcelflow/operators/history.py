@@ -266,10 +266,12 @@ def attach_tax_status(frame: DataFrame, tax_flags: DataFrame | None) -> DataFram
     return frame.join(t, cond, "left").drop("_t_county", "_t_parcel")
 
 
-def parcel_features(roll: DataFrame, tax_flags: DataFrame | None = None, columns=HISTORY_COLUMNS) -> DataFrame:
+def parcel_features(roll: DataFrame, tax_flags: DataFrame | None = None, columns=HISTORY_COLUMNS,
+                    keep=()) -> DataFrame:
     """The parcel feature table: latest values, history lists, flags, label and tax status.
 
     With `columns` narrowed, only outputs computable from those lists appear.
+    `keep` names extra spine columns to retain, such as `is_newest`.
     """
     frame = features_frame(roll, columns)
     lists = _lists(frame, columns)
@@ -281,18 +283,27 @@ def parcel_features(roll: DataFrame, tax_flags: DataFrame | None = None, columns
                         *[e.alias(n) for n, e in derived.items()])
     full = attach_tax_status(base, tax_flags)
     order = [c for c in FEATURE_COLUMNS if c in full.columns]
-    return full.select(*order)
+    return full.select(*order, *keep)
 
 
-def moved_owner_leads(features: DataFrame, county: str, date: str, exemption: int = 7000) -> DataFrame:
+# Homeowner exemption amount of an owner-occupied home.
+HOMEOWNER_EXEMPTION = 7000
+
+
+def lead_condition(exemption: int = HOMEOWNER_EXEMPTION) -> Column:
+    """Mailing street changed, owner unchanged, homeowner exemption still claimed."""
+    return (F.col("ma_street_address_change") & ~F.col("owner_name_change")
+            & F.coalesce(F.col("homeowners_exemption_value_last") == exemption, F.lit(False)))
+
+
+def moved_owner_leads(features: DataFrame, county: str, date: str, exemption: int = HOMEOWNER_EXEMPTION) -> DataFrame:
     """Parcels whose mailing street changed while the owner and homeowner exemption stayed.
 
     These owners most likely moved out and may sell or rent the property.
     """
     return (features
             .filter((F.col("county") == county) & (F.col("source_info_date") == date))
-            .filter(F.col("ma_street_address_change") & ~F.col("owner_name_change")
-                    & (F.col("homeowners_exemption_value_last") == exemption))
+            .filter(lead_condition(exemption))
             .select("parcel_id", "address_street_num", "address_street_name", "address_city", "address_zip",
                     "owner_name_last", "ma_street_address_last", "ma_unit_number_last", "ma_city_last",
                     "ma_state_last", "ma_zip_code_last", "owner_name_list", "ma_street_address_list"))
