@@ -69,7 +69,17 @@ def json_amount(document: Column, path: str) -> Column:
     zero stays zero.
     """
     value = F.try_variant_get(F.try_parse_json(document), path, "string")
-    return F.when(value.rlike(_PLAIN_DECIMAL), value.try_cast(BILL_TYPE))
+    return F.when(is_json_object_text(document) & value.rlike(_PLAIN_DECIMAL), value.try_cast(BILL_TYPE))
+
+
+def is_json_object_text(document: Column) -> Column:
+    """Text that starts with `{` and ends with `}` around optional whitespace.
+
+    The JSON parser tolerates trailing text after a complete value; this
+    shape test rejects such documents, as a strict parser would.
+    """
+    trimmed = F.btrim(document, F.lit(UNICODE_WHITESPACE))
+    return F.coalesce(trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
 
 
 def first_listing_url(body: Column, prefix: str = LISTING_PREFIX) -> Column:

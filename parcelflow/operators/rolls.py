@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parcelflow.functions.codes import (
     ALAMEDA_USE_CODE_BANDS, SACRAMENTO_ZONING_PREFIXES, classify_use_code, classify_zoning,
@@ -47,6 +48,8 @@ ROLL_COLUMNS = [
     "use_code", "econ_unit_flag", "apn_inactive_date",
 ]
 LONG_COLUMNS = set(VALUE_COLUMNS)
+ROLL_SCHEMA = T.StructType([T.StructField(c, T.LongType() if c in LONG_COLUMNS else T.StringType(), True)
+                            for c in ROLL_COLUMNS])
 
 # Sacramento output columns (its subset of the roll table, in its own order).
 SACRAMENTO_COLUMNS = [

@@ -193,3 +193,20 @@ LEADS_WITH_TAX_STATUS_SQL = _history_with_tax(
     "WHERE coalesce(len(ma_street_address_list) >= 2 AND ma_street_address_list[-1] <> ma_street_address_list[-2], "
     "false) AND NOT coalesce(len(owner_name_list) >= 2 AND owner_name_list[-1] <> owner_name_list[-2], false) "
     "AND homeowners_exemption_value_list[-1] = 7000")
+
+STREAMING_TAX_STATUS_SQL = with_tax(
+    "SELECT county, parcel_id, current_tax_bill, delinquent_tax_bill, interesting_property FROM flags")
+
+_OBJ = "(json_valid({c}) AND json_type({c}) = 'OBJECT')"
+READ_DOWNLOAD_REQUESTS_STREAM_SQL = (
+    "SELECT topic, \"partition\", \"offset\", \"timestamp\", "
+    "upper(trim(json_extract_string(key, '$.county'))) AS county, json_extract_string(value, '$.host') AS host, "
+    "json_extract_string(value, '$.username') AS username, json_extract_string(value, '$.credential') AS credential, "
+    "json_extract_string(value, '$.path') AS path FROM download_requests "
+    f"WHERE {_OBJ.format(c='key')} AND {_OBJ.format(c='value')} "
+    "QUALIFY row_number() OVER (PARTITION BY topic, \"partition\", \"offset\") = 1")
+
+PUBLISH_DOWNLOAD_REQUESTS_SQL = (
+    "SELECT json_object('county', county)::VARCHAR AS key, "
+    "json_object('file_name', file_name, 'source_info_date', source_info_date, 'layout', layout)::VARCHAR AS value "
+    "FROM roll_files")

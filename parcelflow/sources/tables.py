@@ -18,3 +18,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_table_schema(spark: SparkSession, tables_dir: str, name: str):
     return read_table(spark, tables_dir, name).schema
+
+
+def table_glob(tables_dir: str, name: str) -> str:
+    """A glob that matches one named table's files.
+
+    File streams watch a folder or a glob; a glob lets a stream read a
+    staged single-file table as well as a landing folder of arriving files.
+    """
+    path = table_path(tables_dir, name)
+    return path[:-1] + "[" + path[-1] + "]"
