@@ -4,10 +4,12 @@ Messages carry a JSON key (the county) and a JSON value (what to download).
 No secret is ever written: a credential is referred to by name only.
 
 The reader decodes each message once. Redeliveries (same topic, partition
-and offset, hence the same timestamp) are dropped by streaming
-deduplication; the watermark on the message timestamp lets that state be
-purged once redeliveries can no longer arrive. Messages whose key or value is
-not a JSON object go to a quarantine folder instead of the output.
+and offset) are dropped by streaming deduplication keyed by that id. No
+watermark is used: message timestamps run hours out of offset order, and a
+watermark would drop a genuine message that arrives late. The dedupe state
+holds one small key per message id (in the state store, checkpointed).
+Messages whose key or value is not a JSON object go to a quarantine folder
+instead of the output.
 """
 
 from __future__ import annotations
@@ -22,8 +24,6 @@ from parcelflow.functions.text import UNICODE_WHITESPACE
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 VALUE_MEMBERS = ["host", "username", "credential", "path"]
-# How late a redelivered message may still arrive, by message timestamp.
-REDELIVERY_WINDOW = "6 hours"
 OUTPUT_COLUMNS = ["topic", "partition", "offset", "timestamp", "county", *VALUE_MEMBERS]
 
 
@@ -58,7 +58,8 @@ def decode(messages: DataFrame) -> DataFrame:
     members = [F.try_variant_get(v, f"$.{m}", "string").alias(m) for m in VALUE_MEMBERS]
     ok = (_is_object(k) & _is_object(v) & is_json_object_text(F.col("key"))
           & is_json_object_text(F.col("value")))
-    return messages.select("topic", "partition", "offset", "timestamp", "key", "value", ok.alias("ok"), county.alias("county"), *members)
+    return messages.select("topic", "partition", "offset", "timestamp", "key", "value", ok.alias("ok"),
+                           county.alias("county"), *members)
 
 
 def request_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
@@ -67,8 +68,7 @@ def request_stream(spark: SparkSession, path: str, schema, max_files: int | None
     if max_files is not None:
         r = r.option("maxFilesPerTrigger", max_files)
     raw = r.parquet(path)
-    return (decode(raw).withWatermark("timestamp", REDELIVERY_WINDOW)
-            .dropDuplicates([*MESSAGE_ID, "timestamp"]))
+    return decode(raw).dropDuplicates(MESSAGE_ID)
 
 
 def start_request_stream(spark: SparkSession, path: str, schema, output: str, quarantine: str,
