@@ -55,7 +55,15 @@ CENTURY_PIVOT = 69
 def classify_use_code(code_text: str | Column, bands=ALAMEDA_USE_CODE_BANDS,
                       unknown: str = UNKNOWN_USE_CODE) -> Column:
     """Numeric use code (as text) to a use type via ordered inclusive bands."""
-    code = parse_long(code_text)
+    return classify_use_number(parse_long(code_text), bands, unknown)
+
+
+def classify_use_number(code: Column, bands=ALAMEDA_USE_CODE_BANDS, unknown: str = UNKNOWN_USE_CODE) -> Column:
+    """Use type of an already parsed use code (a long column).
+
+    Pass a column computed in an earlier projection: the CASE chain refers to
+    the code once per band, and a column reference is cheap to repeat.
+    """
     expr = None
     for lo, hi, label in bands:
         cond = F.lit(True)

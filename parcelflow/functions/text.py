@@ -41,13 +41,14 @@ def clean_upper(c: str | Column) -> Column:
 
 
 def parse_long(c: str | Column, already_clean: bool = False) -> Column:
-    """Text to a long: an optional sign and digits, else NULL.
+    """Text to a long: an optional sign and ASCII digits, else NULL.
 
     `007` is 7 and `+5` is 5, while `1,000`, `12.7`, `1e3` and values beyond
-    the long range are NULL.
+    the long range are NULL. An ANSI `try_cast` of the cleaned text accepts
+    exactly that form, with no regular expression per value.
     """
     x = _col(c) if already_clean else clean(c)
-    return F.when(x.rlike(_PLAIN_INTEGER), x.try_cast("long"))
+    return x.try_cast("long")
 
 
 def is_not_integer(c: str | Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelflow.functions.codes import (
-    ALAMEDA_USE_CODE_BANDS, SACRAMENTO_ZONING_PREFIXES, classify_use_code, classify_zoning,
+    ALAMEDA_USE_CODE_BANDS, SACRAMENTO_ZONING_PREFIXES, classify_use_number, classify_zoning,
     parse_day_month_year, reformat_document_date,
 )
 from parcelflow.functions.text import clean, clean_upper, is_not_integer, parse_long, split_city_state
@@ -110,13 +110,13 @@ def tag_snapshots(lines: DataFrame, manifest: DataFrame, county: str) -> DataFra
 
 def normalize_alameda(lines: DataFrame, manifest: DataFrame, bands=ALAMEDA_USE_CODE_BANDS) -> DataFrame:
     """Alameda tab-separated fields to the 42 roll columns (not yet deduplicated)."""
-    tagged = tag_snapshots(lines, manifest, ALAMEDA)
+    tagged = tag_snapshots(lines, manifest, ALAMEDA).withColumn("_use_number", parse_long("use_code"))
     city, state = split_city_state("ma_city_state")
     exprs: dict[str, Column] = {
         "county": F.lit(ALAMEDA),
         "parcel_id": clean("apn_short"),
         "source_info_date": F.col("source_info_date"),
-        "use_type": classify_use_code("use_code", bands),
+        "use_type": classify_use_number(F.col("_use_number"), bands),
         "address_street_num": clean_upper("address_street_num"),
         "ma_city": city,
         "ma_state": state,

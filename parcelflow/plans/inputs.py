@@ -18,7 +18,7 @@ DOWNLOAD_REQUESTS = "download_requests"
 
 
 def manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, MANIFEST)
+    return read_table(spark, tables_dir, MANIFEST, spread=False)
 
 
 def alameda_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

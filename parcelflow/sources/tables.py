@@ -11,9 +11,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one named table; Catalyst prunes its columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one named table; Catalyst prunes its columns and pushes filters into the scan.
+
+    With `spread`, a table stored as fewer splits than the session's default
+    parallelism (a small file with one row group, say) is dealt round-robin
+    over that many partitions, so the per-row parsing that follows runs on
+    every core. Tables already split finer than that are left as scanned, so
+    large inputs pay no extra shuffle.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
 
 
 def read_table_schema(spark: SparkSession, tables_dir: str, name: str):
