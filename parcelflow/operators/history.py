@@ -66,12 +66,30 @@ def snapshot_calendar(roll: DataFrame) -> DataFrame:
     Labels are ordered as text within a county. The table has one row per
     county snapshot, so the window over county is tiny.
     """
+    return _with_next_date(roll.select("county", "source_info_date").distinct())
+
+
+def _with_next_date(cal: DataFrame) -> DataFrame:
     w = Window.partitionBy("county").orderBy("source_info_date")
-    cal = roll.select("county", "source_info_date").distinct()
     return (cal.withColumn("next_date", F.lead("source_info_date").over(w))
             .withColumn("is_newest", F.col("next_date").isNull()))
 
 
+def calendar_of(grouped: DataFrame) -> DataFrame:
+    """The snapshot calendar read off collected parcel rows.
+
+    Built from the same grouped plan as the spine, so Spark reuses that
+    shuffle instead of deriving the roll a second time. The dates are taken
+    from the parcel's first date on (all of them) so that the aggregate keeps
+    the same output columns in both branches, which is what lets the
+    exchange be reused.
+    """
+    own_dates = F.filter(F.transform("rows", lambda r: r["source_info_date"]),
+                         lambda d: d >= F.col("first_date"))
+    dates = grouped.select("county", F.explode(own_dates).alias("source_info_date")).distinct()
+    return _with_next_date(dates)
+
+
 def newest_snapshots(roll: DataFrame) -> DataFrame:
     """(county, source_info_date) of each county's newest snapshot."""
     return roll.groupBy("county").agg(F.max("source_info_date").alias("source_info_date"))
@@ -97,7 +115,7 @@ def history_spine(roll: DataFrame, columns, calendar: DataFrame | None = None) -
     and `_visible`, the rows dated at or before source_info_date.
     """
     grouped = collect_parcel_rows(roll, columns)
-    cal = bounded_broadcast((calendar if calendar is not None else snapshot_calendar(roll))
+    cal = bounded_broadcast((calendar if calendar is not None else calendar_of(grouped))
                             .withColumnRenamed("county", "_cal_county"))
     spine = grouped.join(cal, (grouped["county"] == cal["_cal_county"])
                          & (cal["source_info_date"] >= grouped["first_date"]), "inner").drop("_cal_county")
