@@ -19,7 +19,7 @@ from parcelflow.functions.codes import (
     ALAMEDA_USE_CODE_BANDS, SACRAMENTO_ZONING_PREFIXES, classify_use_number, classify_zoning,
     parse_day_month_year, reformat_document_date,
 )
-from parcelflow.functions.text import clean, clean_upper, is_not_integer, parse_long, split_city_state
+from parcelflow.functions.text import clean, clean_upper, parse_long, split_city_state
 from parcelflow.operators.broadcast import checked_broadcast
 from parcelflow.sources.layouts import ALAMEDA_FIELDS, SACRAMENTO_FIELDS, SF_MAILING_SLICES
 
@@ -255,46 +255,69 @@ def _problem(problem: str, field: Column | str | None, raw: Column | None) -> Co
                     (raw if raw is not None else F.lit(None)).cast("string").alias("raw_value"))
 
 
+def _cleaned(lines: DataFrame, fields: list[str]) -> DataFrame:
+    """Raw fields plus `_c_<field>`, each field cleaned once, for the checks to reference."""
+    return lines.select("*", *[clean(f).alias(f"_c_{f}") for f in fields])
+
+
 def _all_blank(fields: list[str]) -> Column:
     cond = F.lit(True)
     for f in fields:
-        cond = cond & clean(f).isNull()
+        cond = cond & F.col(f"_c_{f}").isNull()
     return cond
 
 
+def _not_integer(f: str) -> Column:
+    x = F.col(f"_c_{f}")
+    return x.isNotNull() & ~x.rlike(r"^[+-]?[0-9]+$")
+
+
+def _with_problems(staged: DataFrame, problems: Column) -> DataFrame:
+    cleaned = [c for c in staged.columns if c.startswith("_c_") or c == "_empty" or c == "_header"]
+    return staged.select("*", problems.alias("problems")).drop(*cleaned)
+
+
 def alameda_line_problems(lines: DataFrame) -> DataFrame:
-    """(source_file, problems array) for each Alameda line; empty array when the line is clean."""
-    empty = _all_blank(ALAMEDA_FIELDS)
-    checks = [F.when(~empty & clean("apn_short").isNull(), _problem("missing_parcel_id", "apn_short", None))]
+    """Each Alameda line with its `problems` array (empty when the line is clean)."""
+    staged = _cleaned(lines, ALAMEDA_FIELDS)
+    staged = staged.withColumn("_empty", _all_blank(ALAMEDA_FIELDS))
+    empty = F.col("_empty")
+    checks = [F.when(~empty & F.col("_c_apn_short").isNull(), _problem("missing_parcel_id", "apn_short", None))]
     for c in VALUE_COLUMNS:
-        checks.append(F.when(~empty & is_not_integer(c), _problem("not_an_integer", c, F.col(c))))
+        checks.append(F.when(~empty & _not_integer(c), _problem("not_an_integer", c, F.col(c))))
     problems = F.when(empty, F.array(_problem("empty_row", None, None))).otherwise(
         F.filter(F.array(*checks), lambda x: x.isNotNull()))
-    return lines.select("*", problems.alias("problems"))
+    return _with_problems(staged, problems)
 
 
 def sacramento_line_problems(lines: DataFrame) -> DataFrame:
-    """(source_file, problems array) for each Sacramento line; empty array when the line is clean."""
-    empty = _all_blank(SACRAMENTO_FIELDS)
-    header = is_sacramento_header()
-    first_missing = F.coalesce(*[F.when(clean(p).isNull(), F.lit(p)) for p in SACRAMENTO_PARCEL_PARTS])
+    """Each Sacramento line with its `problems` array (empty when the line is clean)."""
+    staged = _cleaned(lines, SACRAMENTO_FIELDS)
+    staged = (staged.withColumn("_empty", _all_blank(SACRAMENTO_FIELDS))
+              .withColumn("_header", F.coalesce(F.col("_c_mapb") == SACRAMENTO_HEADER, F.lit(False))))
+    empty, header = F.col("_empty"), F.col("_header")
+    first_missing = F.coalesce(*[F.when(F.col(f"_c_{p}").isNull(), F.lit(p)) for p in SACRAMENTO_PARCEL_PARTS])
     plain = ~empty & ~header
     checks = [F.when(plain & first_missing.isNotNull(), _problem("missing_parcel_id", first_missing, None))]
     for src in SACRAMENTO_VALUE_MAP:
-        checks.append(F.when(plain & is_not_integer(src), _problem("not_an_integer", src, F.col(src))))
-    dt = clean("value_dt")
+        checks.append(F.when(plain & _not_integer(src), _problem("not_an_integer", src, F.col(src))))
+    dt = F.col("_c_value_dt")
     checks.append(F.when(plain & dt.isNotNull() & parse_day_month_year(dt).isNull(),
                          _problem("bad_date", "value_dt", F.col("value_dt"))))
     problems = (F.when(header, F.array(_problem("header_row", None, None)))
                 .when(empty, F.array(_problem("empty_row", None, None)))
                 .otherwise(F.filter(F.array(*checks), lambda x: x.isNotNull())))
-    return lines.select("*", problems.alias("problems"))
+    return _with_problems(staged, problems)
 
 
 def rejected_lines(flagged: DataFrame) -> DataFrame:
-    """Lines carrying at least one problem, one row per (line, problem)."""
-    return (flagged.filter(F.size("problems") > 0)
-            .select("*", F.explode("problems").alias("p"))
+    """Lines carrying at least one problem, one row per (line, problem).
+
+    Explode emits nothing for a clean line's empty array, so no filter is
+    needed (a filter on the computed array would be pushed down as a copy of
+    the whole problem expression).
+    """
+    return (flagged.select("*", F.explode("problems").alias("p"))
             .select("*", "p.problem", "p.field", "p.raw_value")
             .drop("p", "problems"))
 
