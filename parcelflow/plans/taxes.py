@@ -124,3 +124,15 @@ def pending_tax_batch(spark: SparkSession, tables_dir: str, n: int = 100, county
 
 def tax_requests(spark: SparkSession, tables_dir: str, endpoints=T.TAX_ENDPOINTS) -> DataFrame:
     return T.tax_requests(tax_info(spark, tables_dir), endpoints)
+
+
+def export_parcel_features(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Export the parcel feature table as headerless CSV (arrays as JSON text) and read it back."""
+    import os
+
+    from parcelflow.operators.export import export_csv, stringify_arrays
+    from parcelflow.session import work_dir
+    target = path or os.path.join(work_dir(spark, "export"), "roll_info_agg_csv")
+    features = build_parcel_features(spark, tables_dir)
+    export_csv(features, target)
+    return spark.read.schema(stringify_arrays(features).schema).option("header", "false").csv(target)

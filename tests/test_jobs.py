@@ -133,3 +133,29 @@ def test_history_plan_has_one_roll_shuffle_whatever_the_snapshot_count(spark, sm
         return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
     assert exchanges(few) == exchanges(many)
+
+
+def test_export_renders_arrays_and_reads_back(spark, tmp_path):
+    from parcelflow.operators.export import export_csv, stringify_arrays
+    df = spark.createDataFrame([("p1", ["A, B", "C"], [1, 2]), ("p2", [], None)],
+                               "parcel_id string, owners array<string>, v array<bigint>")
+    path = str(tmp_path / "out")
+    export_csv(df, path)
+    back = spark.read.schema(stringify_arrays(df).schema).csv(path)
+    got = {r.parcel_id: (r.owners, r.v) for r in back.collect()}
+    assert got == {"p1": ('["A, B","C"]', "[1,2]"), "p2": ("[]", None)}
+    cast = {r.parcel_id: r.owners for r in stringify_arrays(df, "cast").collect()}
+    assert cast["p1"] == "[A, B, C]"
+
+
+def test_conform_types_and_sets_aside_null_keys(spark):
+    from pyspark.sql import types as T
+
+    from parcelflow.operators.export import conform
+    schema = T.StructType([T.StructField("county", T.StringType()), T.StructField("parcel_id", T.StringType()),
+                           T.StructField("value", T.LongType()), T.StructField("flag", T.BooleanType())])
+    df = spark.createDataFrame([("A", "1", "12"), ("A", None, "3"), ("B", "2", "x")],
+                               "county string, parcel_id string, value string")
+    ok, bad = conform(df, schema, ["county", "parcel_id"])
+    assert sorted(map(tuple, ok.collect())) == [("A", "1", 12, None), ("B", "2", None, None)]
+    assert [tuple(r) for r in bad.collect()] == [("A", None, 3, None)]
