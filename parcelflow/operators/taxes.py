@@ -20,6 +20,7 @@ from parcelflow.operators.broadcast import bounded_broadcast
 from parcelflow.operators.fetch_log import TAX_BILL_HTML, TAX_DETAIL_JSON, TAX_SUMMARY_JSON, latest_successful
 from parcelflow.operators.owners import at_newest_snapshot, current_use_types
 from parcelflow.operators.rolls import KEY
+from parcelflow.operators.upsert import upsert_columns
 
 ALAMEDA = "ALAMEDA"
 SACRAMENTO = "SACRAMENTO"
@@ -36,6 +37,15 @@ def seed_tax_queue(roll: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp").alias("last_downloaded"))
 
 
+def reseed_tax_queue(queue: DataFrame, roll: DataFrame) -> DataFrame:
+    """Add new parcels to an existing queue and refresh use types, keeping stored documents.
+
+    Only the key and use_type are patched, so html_contents and
+    last_downloaded of queued parcels survive; new parcels arrive pending.
+    """
+    return upsert_columns(queue.select(*TAX_INFO_COLUMNS), current_use_types(roll), KEY).select(*TAX_INFO_COLUMNS)
+
+
 def merge_delinquency_detail(fetches: DataFrame) -> DataFrame:
     """Latest successful Sacramento summary per parcel, with its latest detail nested when delinquent."""
     summary = latest_successful(fetches, TAX_SUMMARY_JSON, SACRAMENTO)

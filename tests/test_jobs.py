@@ -159,3 +159,17 @@ def test_conform_types_and_sets_aside_null_keys(spark):
     ok, bad = conform(df, schema, ["county", "parcel_id"])
     assert sorted(map(tuple, ok.collect())) == [("A", "1", 12, None), ("B", "2", None, None)]
     assert [tuple(r) for r in bad.collect()] == [("A", None, 3, None)]
+
+
+def test_reseeding_the_queue_keeps_downloads(spark, small):
+    from parcelflow.operators.taxes import build_tax_info, reseed_tax_queue
+    roll = roll_info(spark, small)
+    fetches = spark.read.parquet(f"{small}/web_fetches.parquet")
+    queue = build_tax_info(roll, fetches)
+    again = reseed_tax_queue(queue, roll)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, queue.collect()))
+    emptied = queue.filter(F.col("county") == "SACRAMENTO")
+    grown = reseed_tax_queue(emptied, roll)
+    assert grown.count() == queue.select("county", "parcel_id").distinct().count() - \
+        queue.filter((F.col("county") == "ALAMEDA") & F.col("use_type").isNull()).count()
+    assert grown.filter((F.col("county") == "ALAMEDA") & F.col("last_downloaded").isNotNull()).count() == 0
