@@ -51,12 +51,6 @@ def parse_long(c: str | Column, already_clean: bool = False) -> Column:
     return x.try_cast("long")
 
 
-def is_not_integer(c: str | Column) -> Column:
-    """True when text is present after cleaning but is not sign-and-digits."""
-    x = clean(c)
-    return x.isNotNull() & ~x.rlike(_PLAIN_INTEGER)
-
-
 def split_city_state(c: str | Column) -> tuple[Column, Column]:
     """Split cleaned "CITY NAME ST" text at its last space.
 

@@ -72,13 +72,6 @@ def roll_as_of(spark: SparkSession, tables_dir: str, county: str | None = "SACRA
     return roll.filter(cond)
 
 
-def flagged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every staged roll line of both counties with its list of problems."""
-    ala = R.alameda_line_problems(alameda_lines(spark, tables_dir)).select("source_file", "problems")
-    sac = R.sacramento_line_problems(sacramento_lines(spark, tables_dir)).select("source_file", "problems")
-    return ala.unionByName(sac)
-
-
 def quarantine_roll_lines(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Write rejected lines with their problems to a quarantine folder and count them.
 

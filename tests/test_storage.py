@@ -135,3 +135,21 @@ def test_request_stream_decodes_each_message_once(spark, small, tmp_path):
     assert got.count() == got.select("topic", "partition", "offset").distinct().count()
     want = PS.read_download_requests_stream(spark, small)
     assert rows_of_spark(got.select(*RQ.OUTPUT_COLUMNS)) == rows_of_spark(want)
+
+
+def test_manifest_driven_scan_reads_each_layout_in_one_pass(spark, tmp_path):
+    from parcelflow.sources.raw_files import scan_manifest_files
+    folder = tmp_path / "delivered"
+    folder.mkdir()
+    # Made-up Sacramento files for two snapshots.
+    row = ";".join(["001", "0020", "003", "0000", *["x"] * (len(SACRAMENTO_FIELDS) - 4)])
+    (folder / "roll_2019.txt").write_text(row + "\n")
+    (folder / "roll_2020.txt").write_text(row + "\n" + row.replace("003", "004") + "\n")
+    manifest = spark.createDataFrame(
+        [("roll_2019.txt", "SACRAMENTO", "2019", "semicolon_29", ";"),
+         ("roll_2020.txt", "SACRAMENTO", "2020", "semicolon_29", ";")],
+        "file_name string, county string, source_info_date string, layout string, separator string")
+    lines = scan_manifest_files(spark, manifest, str(folder), "semicolon_29", SACRAMENTO_FIELDS)
+    loaded = R.load_county(lines, manifest, R.SACRAMENTO)
+    got = sorted((r.parcel_id, r.source_info_date) for r in loaded.collect())
+    assert got == [("00100200030000", "2019"), ("00100200030000", "2020"), ("00100200040000", "2020")]
