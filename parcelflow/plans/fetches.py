@@ -23,7 +23,7 @@ SEARCH_USE_TYPE = "COMMERCIAL_RESIDENTIAL"
 def dedupe_fetch_log(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Write the log with each fetch_id once and return the stored copy."""
     target = path or os.path.join(work_dir(spark, "fetch_log"), "web_fetches")
-    L.dedupe_fetch_log(web_fetches(spark, tables_dir)).write.mode("overwrite").parquet(target)
+    L.dedupe_fetch_log(web_fetches(spark, tables_dir)).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target).select(*L.FETCH_COLUMNS)
 
 

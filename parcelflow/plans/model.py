@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.operators import history as H
 from parcelflow.operators import model as M
+from parcelflow.operators.upsert import path_exists
 from parcelflow.plans.inputs import roll_info
 from parcelflow.session import work_dir
 
@@ -31,7 +32,12 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 class SaleModelRun:
-    """One fitted model with its stored location and the labelled rows it came from."""
+    """One fitted model with its stored location and the labelled rows it came from.
+
+    With `model_path` naming a saved model, that model is loaded and reused;
+    otherwise the model is fitted on the train rows and saved there (or in a
+    fresh folder under the shared checkpoint folder).
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str, model_path: str | None = None):
         self.spark = spark
@@ -39,7 +45,8 @@ class SaleModelRun:
         rows = M.with_split(sale_feature_rows(spark, tables_dir)).checkpoint(eager=True)
         self.train = rows.filter("is_train")
         self.test = rows.filter(~F.col("is_train"))
-        M.fit_sale_model(self.train).write().overwrite().save(self.path)
+        if not path_exists(spark, os.path.join(self.path, "metadata")):
+            M.fit_sale_model(self.train).write().save(self.path)
         self.model = ALSModel.load(self.path)
         self.scores = M.cell_scores(self.model, self.train).checkpoint(eager=True)
 
@@ -50,7 +57,7 @@ class SaleModelRun:
     def record_error(self) -> DataFrame:
         """Compute the held-out error and store it beside the model."""
         err = M.rmse(self.scored_test())
-        err.write.mode("overwrite").parquet(self.path + "_metrics")
+        err.write.mode("errorifexists").parquet(self.path + "_metrics")
         return self.spark.read.parquet(self.path + "_metrics")
 
 

@@ -81,8 +81,8 @@ def quarantine_roll_lines(spark: SparkSession, tables_dir: str, quarantine_path:
     target = quarantine_path or os.path.join(work_dir(spark, "quarantine"), "roll_lines")
     ala = R.rejected_lines(R.alameda_line_problems(alameda_lines(spark, tables_dir)))
     sac = R.rejected_lines(R.sacramento_line_problems(sacramento_lines(spark, tables_dir)))
-    ala.write.mode("overwrite").partitionBy("problem").parquet(os.path.join(target, "alameda"))
-    sac.write.mode("overwrite").partitionBy("problem").parquet(os.path.join(target, "sacramento"))
+    ala.write.mode("errorifexists").partitionBy("problem").parquet(os.path.join(target, "alameda"))
+    sac.write.mode("errorifexists").partitionBy("problem").parquet(os.path.join(target, "sacramento"))
     stored = [spark.read.schema(df.schema).parquet(os.path.join(target, c))
               .select("source_file", "problem", "field", "raw_value")
               for c, df in (("alameda", ala), ("sacramento", sac))]

@@ -43,7 +43,7 @@ def publish(messages: DataFrame, folder: str | None = None, kafka_servers: str |
         return
     if folder is None:
         raise ValueError("give a message folder or Kafka servers")
-    messages.write.mode("overwrite").json(folder)
+    messages.write.mode("errorifexists").json(folder)
 
 
 def _is_object(v: Column) -> Column:

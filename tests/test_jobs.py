@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import os
 import random
 
 from pyspark.sql import Window
@@ -173,3 +174,14 @@ def test_reseeding_the_queue_keeps_downloads(spark, small):
     assert grown.count() == queue.select("county", "parcel_id").distinct().count() - \
         queue.filter((F.col("county") == "ALAMEDA") & F.col("use_type").isNull()).count()
     assert grown.filter((F.col("county") == "ALAMEDA") & F.col("last_downloaded").isNotNull()).count() == 0
+
+
+def test_scoring_reuses_a_saved_model(spark, small, tmp_path):
+    path = str(tmp_path / "model")
+    first = PM.SaleModelRun(spark, small, path)
+    stamp = sorted(os.listdir(path))
+    second = PM.SaleModelRun(spark, small, path)
+    assert sorted(os.listdir(path)) == stamp
+    a = sorted(map(tuple, first.scores.collect()))
+    b = sorted(map(tuple, second.scores.collect()))
+    assert a == b
