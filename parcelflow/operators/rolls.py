@@ -199,6 +199,21 @@ def build_roll_info(alameda_lines: DataFrame, sacramento_lines: DataFrame, manif
     return dedupe_snapshots(union)
 
 
+def roll_keys(alameda_lines: DataFrame, sacramento_lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Distinct (county, parcel_id, source_info_date) of the roll table.
+
+    Reads only the fields that make the key (file name, APN or the four
+    Sacramento id parts), so jobs that need keys alone scan a few columns
+    instead of the whole line.
+    """
+    ala = (tag_snapshots(alameda_lines, manifest, ALAMEDA)
+           .select(F.lit(ALAMEDA).alias("county"), clean("apn_short").alias("parcel_id"), "source_info_date"))
+    sac = (tag_snapshots(sacramento_lines, manifest, SACRAMENTO)
+           .filter(clean("mapb").isNotNull() & ~is_sacramento_header())
+           .select(F.lit(SACRAMENTO).alias("county"), sacramento_parcel_id().alias("parcel_id"), "source_info_date"))
+    return ala.unionByName(sac).filter(F.col("parcel_id").isNotNull()).distinct()
+
+
 def load_county(lines: DataFrame, manifest: DataFrame, county: str) -> DataFrame:
     """One county's deduplicated rows in that county's own column set."""
     if county == ALAMEDA:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelflow.operators import analytics as A
-from parcelflow.plans.inputs import roll_info
+from parcelflow.plans.inputs import roll_info, roll_key_rows
 
 
 def parcel_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.parcel_churn(roll_info(spark, tables_dir))
+    return A.parcel_churn(roll_key_rows(spark, tables_dir))
 
 
 def ownership_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelflow.operators.rolls import build_roll_info
+from parcelflow.operators.rolls import build_roll_info, roll_keys
 from parcelflow.sources.tables import read_table
 
 MANIFEST = "roll_files"
@@ -37,3 +37,9 @@ def roll_info(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The roll table of all counties, built from the staged lines and the manifest."""
     return build_roll_info(alameda_lines(spark, tables_dir), sacramento_lines(spark, tables_dir),
                            manifest(spark, tables_dir))
+
+
+def roll_key_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct roll keys only, for jobs that count or compare parcels per snapshot."""
+    return roll_keys(alameda_lines(spark, tables_dir), sacramento_lines(spark, tables_dir),
+                     manifest(spark, tables_dir))

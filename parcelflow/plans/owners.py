@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelflow.operators import owners as O
-from parcelflow.plans.inputs import roll_info
+from parcelflow.plans.inputs import roll_info, roll_key_rows
 
 
 def build_owner_portfolios(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def owner_parcel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parcel_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return O.parcel_registry(roll_info(spark, tables_dir))
+    return O.parcel_registry(roll_key_rows(spark, tables_dir))
 
 
 def address_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from parcelflow.operators import analytics as A
 from parcelflow.operators import rolls as R
 from parcelflow.operators.upsert import read_stored, upsert_partitioned
 from parcelflow.plans.inputs import (
-    SF_MAILING_LINES, SF_OWNER_LINES, SF_SECURED_LINES, alameda_lines, manifest, roll_info, sacramento_lines,
+    SF_MAILING_LINES, SF_OWNER_LINES, SF_SECURED_LINES, alameda_lines, manifest, roll_info, roll_key_rows,
+    sacramento_lines,
 )
 from parcelflow.session import work_dir
 from parcelflow.sources.layouts import SF_OWNER_FIELDS, SF_SECURED_FIELDS
@@ -57,7 +58,7 @@ def build_roll_info(spark: SparkSession, tables_dir: str, path: str | None = Non
 
 
 def snapshot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.snapshot_counts(roll_info(spark, tables_dir))
+    return A.snapshot_counts(roll_key_rows(spark, tables_dir))
 
 
 def roll_as_of(spark: SparkSession, tables_dir: str, county: str | None = "SACRAMENTO", date: str = "2021",
