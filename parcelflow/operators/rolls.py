@@ -185,7 +185,11 @@ def dedupe_snapshots(rows: DataFrame) -> DataFrame:
     """
     rest = [c for c in ROLL_COLUMNS if c in rows.columns and c not in SNAPSHOT_KEY]
     rest += [c for c in rows.columns if c not in ROLL_COLUMNS]
-    w = Window.partitionBy(*KEY).orderBy(F.col("source_info_date"), *[F.col(c).desc_nulls_last() for c in rest])
+    # parcel_id leads the partition key so the sort's prefix comparison works on
+    # the high-cardinality column; hash partitioning on the same two columns
+    # still serves later (county, parcel_id) group-bys without a new shuffle.
+    w = Window.partitionBy("parcel_id", "county").orderBy(F.col("source_info_date"),
+                                                          *[F.col(c).desc_nulls_last() for c in rest])
     prev_date = F.lag("source_info_date").over(w)
     return (rows.withColumn("_prev_date", prev_date)
             .filter(F.col("_prev_date").isNull() | (F.col("_prev_date") != F.col("source_info_date")))
