@@ -162,3 +162,32 @@ def owner_address_clusters(roll: DataFrame, checkpoint) -> DataFrame:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select("owner_name", F.col("label").alias("cluster_id"), "cluster_size")
+
+
+def owner_portfolio_changes(roll: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Parcels each owner gained and lost between consecutive snapshots of a county.
+
+    An owner gained a parcel at d when it owns the parcel at d but did not at
+    the calendar date before d; lost is the reverse. Both sides are keyed by
+    (county, owner, parcel, date), so a very large owner spreads over many
+    tasks; the per-owner counts are partially aggregated. `calendar` is
+    `history.snapshot_calendar` (one row per county snapshot, broadcast).
+    """
+    held = roll.filter(F.col("owner_name").isNotNull()).select(
+        "county", "owner_name", "parcel_id", "source_info_date").distinct()
+    cal = bounded_broadcast(calendar.select("county", "source_info_date", "next_date"))
+    moved_on = (held.join(cal, ["county", "source_info_date"])
+                .filter(F.col("next_date").isNotNull())
+                .select("county", "owner_name", "parcel_id", F.col("next_date").alias("source_info_date")))
+    keys = ["county", "owner_name", "parcel_id", "source_info_date"]
+    first = bounded_broadcast(calendar.groupBy("county").agg(F.min("source_info_date").alias("source_info_date")))
+    gained = (held.join(moved_on, keys, "left_anti").join(first, ["county", "source_info_date"], "left_anti")
+              .withColumn("_gained", F.lit(1)).withColumn("_lost", F.lit(0)))
+    lost = moved_on.join(held, keys, "left_anti").withColumn("_gained", F.lit(0)).withColumn("_lost", F.lit(1))
+    changes = gained.unionByName(lost)
+    out = changes.groupBy("county", "source_info_date", "owner_name").agg(
+        F.sum("_gained").cast("long").alias("parcels_gained"), F.sum("_lost").cast("long").alias("parcels_lost"))
+    prev = calendar.select("county", F.col("next_date").alias("source_info_date"),
+                           F.col("source_info_date").alias("prev_source_info_date"))
+    return out.join(bounded_broadcast(prev), ["county", "source_info_date"]).select(
+        "county", "source_info_date", "prev_source_info_date", "owner_name", "parcels_gained", "parcels_lost")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelflow.operators import owners as O
+from parcelflow.operators.history import snapshot_calendar
 from parcelflow.plans.inputs import roll_info, roll_key_rows
 
 
@@ -43,3 +44,9 @@ def top_owners_by_parcels(spark: SparkSession, tables_dir: str, k: int = 10) ->
 def owner_address_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Owner clusters; each propagation round is checkpointed in the shared folder."""
     return O.owner_address_clusters(roll_info(spark, tables_dir), lambda df: df.checkpoint(eager=True))
+
+
+def owner_portfolio_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parcels gained and lost by each owner between consecutive snapshots."""
+    roll = roll_info(spark, tables_dir)
+    return O.owner_portfolio_changes(roll, snapshot_calendar(roll))

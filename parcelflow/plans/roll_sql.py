@@ -322,3 +322,22 @@ ABSENTEE_OWNER_SHARE_SQL = with_roll(
     "SELECT county, source_info_date, address_city, count(*) AS parcels, "
     f"count(*) FILTER (WHERE NOT {_OCCUPIED}) AS absentee, "
     f"(count(*) FILTER (WHERE NOT {_OCCUPIED}))::DOUBLE / count(*) AS absentee_share FROM roll_info GROUP BY ALL")
+
+OWNER_PORTFOLIO_CHANGES_SQL = with_roll(
+    ", held AS (SELECT DISTINCT county, owner_name, parcel_id, source_info_date FROM roll_info "
+    "WHERE owner_name IS NOT NULL), "
+    "cal AS (SELECT * FROM (SELECT county, source_info_date, lag(source_info_date) OVER "
+    "(PARTITION BY county ORDER BY source_info_date) AS prev FROM (SELECT DISTINCT county, source_info_date "
+    "FROM roll_info)) WHERE prev IS NOT NULL) "
+    "SELECT county, source_info_date, prev_source_info_date, owner_name, "
+    "count(*) FILTER (WHERE kind = 'gained') AS parcels_gained, "
+    "count(*) FILTER (WHERE kind = 'lost') AS parcels_lost FROM ("
+    "SELECT c.county, c.source_info_date, c.prev AS prev_source_info_date, h.owner_name, 'gained' AS kind "
+    "FROM cal c JOIN held h ON h.county = c.county AND h.source_info_date = c.source_info_date "
+    "WHERE NOT EXISTS (SELECT 1 FROM held p WHERE p.county = c.county AND p.source_info_date = c.prev "
+    "AND p.owner_name = h.owner_name AND p.parcel_id = h.parcel_id) "
+    "UNION ALL "
+    "SELECT c.county, c.source_info_date, c.prev, p.owner_name, 'lost' "
+    "FROM cal c JOIN held p ON p.county = c.county AND p.source_info_date = c.prev "
+    "WHERE NOT EXISTS (SELECT 1 FROM held h WHERE h.county = c.county AND h.source_info_date = c.source_info_date "
+    "AND h.owner_name = p.owner_name AND h.parcel_id = p.parcel_id)) GROUP BY ALL")
