@@ -147,3 +147,58 @@ def test_copy_tables_copies_every_table(spark, small):
     assert all(src == dst for src, dst in report.values())
     assert report["roll_info"][0] == roll_info(spark, small).count()
     assert math.isfinite(sum(src for src, _ in report.values()))
+
+
+def _latest_attempts(tables, kind):
+    """Latest logged attempt per (county, parcel_id) of one document kind, by (fetched_at, fetch_id)."""
+    latest = {}
+    for r in pq.read_table(os.path.join(tables, "web_fetches.parquet")).to_pylist():
+        if r["doc_kind"] != kind:
+            continue
+        k = (r["county"], r["parcel_id"])
+        if k not in latest or (r["fetched_at"], r["fetch_id"]) > (latest[k]["fetched_at"], latest[k]["fetch_id"]):
+            latest[k] = r
+    return latest
+
+
+def _failed(r):
+    body = r["body"]
+    return body is None or (r["county"] == "ALAMEDA" and "System is temporarily unavailable" in body) or \
+        (r["county"] == "SACRAMENTO" and "Exception" in body)
+
+
+def test_replayed_bill_downloads_store_latest_successes_only(spark, small):
+    from parcelflow.plans import enrich as PE
+    got = {(r.county, r.parcel_id): (r.html_contents, r.last_downloaded)
+           for r in PE.refresh_tax_html(spark, small).collect()}
+    latest = _latest_attempts(small, "tax_bill_html")
+    parcels = {(r.county, r.parcel_id) for r in roll_info(spark, small).select("county", "parcel_id").collect()}
+    assert set(got) == parcels
+    for key, (html, at) in got.items():
+        rec = latest.get(key)
+        if key[0] == "ALAMEDA" and rec is not None and not _failed(rec):
+            assert html == rec["body"]
+            assert at.replace(tzinfo=None) == rec["fetched_at"].replace(tzinfo=None)
+        else:
+            assert html is None and at is None
+
+
+def test_replayed_listing_downloads_follow_latest_search(spark, small):
+    from parcelflow.plans import enrich as PE
+    got = {(r.county, r.parcel_id): (r.url, r.html_contents) for r in PE.fetch_listing_pages(spark, small).collect()}
+    searches = _latest_attempts(small, "search_html")
+    pages = _latest_attempts(small, "listing_html")
+    parcels = {(r.county, r.parcel_id) for r in roll_info(spark, small).select("county", "parcel_id").collect()}
+    want = {}
+    for key, s in searches.items():
+        body = s["body"] or ""
+        i = body.find("https://rentals.example/")
+        if key not in parcels or i < 0:
+            continue
+        end = body.find('"', i)
+        url = body[i:] if end < 0 else body[i:end]
+        page = pages.get(key)
+        if "&" in url or page is None or _failed(page):
+            continue
+        want[key] = (url, page["body"])
+    assert got == want
