@@ -141,8 +141,9 @@ def owner_address_clusters(roll: DataFrame, checkpoint) -> DataFrame:
     owner the smallest label among its addresses. Both steps are ordinary
     partially aggregated group-bys, so a hot address or owner is combined
     map-side. Rounds stop when no label changes; the loop is over rounds, never
-    over rows, and runs until labels settle (they only decrease, so it ends). `checkpoint(df)` materialises each round (reliable checkpoint in
-    the shared folder) so lineage stays short.
+    over rows, and runs until labels settle (they only decrease, so it ends).
+    `checkpoint(df)` materialises each round (a reliable checkpoint in the
+    shared folder) so lineage stays short.
     """
     edges = checkpoint(owner_address_edges(roll))
     owners = roll.filter(F.col("owner_name").isNotNull()).select("owner_name").distinct()

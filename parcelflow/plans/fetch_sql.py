@@ -39,7 +39,8 @@ _DEL_JSON = _json_amount("{d}", "$.Delinquent.RedemptionOutstanding")
 
 DEDUPE_FETCH_LOG_SQL = f"SELECT fetch_id, county, parcel_id, doc_kind, url, body, fetched_at FROM {_LOG}"
 
-FLAG_ERROR_RESPONSES_SQL = f"SELECT fetch_id, county, parcel_id, doc_kind, coalesce({_FAILED}, false) AS failed FROM {_LOG}"
+FLAG_ERROR_RESPONSES_SQL = (f"SELECT fetch_id, county, parcel_id, doc_kind, coalesce({_FAILED}, false) AS failed "
+                            f"FROM {_LOG}")
 
 FETCH_QUEUE_STATUS_SQL = (
     f"SELECT county, doc_kind, count(*) AS attempts, count(*) FILTER (WHERE {_FAILED}) AS failed, "
@@ -52,8 +53,8 @@ RETRY_FAILED_FETCHES_SQL = (
     f"FROM {_LOG} WHERE doc_kind IN ('tax_bill_html', 'tax_summary_json') GROUP BY ALL "
     f"HAVING bool_and({_FAILED})")
 
-_LISTING_URL = ("(CASE WHEN NOT contains(nullif(regexp_extract(body, '(?s)(https://rentals\\.example/[^\"]*)', 1), ''), '&') "
-                "THEN nullif(regexp_extract(body, '(?s)(https://rentals\\.example/[^\"]*)', 1), '') END)")
+_FIRST_LINK = "nullif(regexp_extract(body, '(?s)(https://rentals\\.example/[^\"]*)', 1), '')"
+_LISTING_URL = f"(CASE WHEN NOT contains({_FIRST_LINK}, '&') THEN {_FIRST_LINK} END)"
 
 EXTRACT_LISTING_URLS_SQL = (
     f"SELECT fetch_id, county, parcel_id, {_LISTING_URL} AS listing_url FROM {_LOG} WHERE doc_kind = 'search_html'")

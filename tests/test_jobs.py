@@ -97,7 +97,8 @@ def test_live_fetch_stage_paces_and_keeps_failures_pending(spark, small):
 
 
 def test_fetch_stage_sleeps_between_requests_to_one_host(spark):
-    calls = spark.createDataFrame([(f"p{i}", "https://one.example/x") for i in range(3)], "parcel_id string, url string")
+    calls = spark.createDataFrame([(f"p{i}", "https://one.example/x") for i in range(3)],
+                                  "parcel_id string, url string")
     started = dt.datetime.now()
     out = E.fetch_pages(calls, lambda r: {"status": 200, "body": "ok", "error": None},
                         dt.datetime(2024, 1, 1), delay_seconds=0.4, partitions=2).collect()
