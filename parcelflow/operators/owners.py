@@ -192,3 +192,25 @@ def owner_portfolio_changes(roll: DataFrame, calendar: DataFrame) -> DataFrame:
                            F.col("source_info_date").alias("prev_source_info_date"))
     return out.join(bounded_broadcast(prev), ["county", "source_info_date"]).select(
         "county", "source_info_date", "prev_source_info_date", "owner_name", "parcels_gained", "parcels_lost")
+
+
+def cluster_delinquency(roll: DataFrame, clusters: DataFrame, flags: DataFrame) -> DataFrame:
+    """Delinquency per cluster of related owners over each county's newest snapshot.
+
+    `clusters` is (owner_name, cluster_id, cluster_size) from
+    `owner_address_clusters`; `flags` has one row per parcel with bills and the
+    interesting flag. Both joins are keyed (owner, then parcel) and the
+    per-cluster sums are partially aggregated, so a huge cluster is combined
+    map-side.
+    """
+    cur = at_newest_snapshot(roll).filter(F.col("owner_name").isNotNull()).select(*KEY, "owner_name")
+    owned = cur.join(clusters.select("owner_name", "cluster_id"), "owner_name").join(flags, KEY, "left")
+    positive = F.col("delinquent_tax_bill") > 0
+    agg = owned.groupBy("county", "cluster_id").agg(
+        F.count_distinct("owner_name").alias("owners"),
+        F.count_distinct("parcel_id").alias("parcel_count"),
+        F.count_distinct(F.when(positive, F.col("parcel_id"))).alias("delinquent_parcels"),
+        F.count_distinct(F.when(F.col("interesting_property"), F.col("parcel_id"))).alias("interesting_parcels"),
+        F.coalesce(F.sum(F.when(positive, F.col("delinquent_tax_bill"))), F.lit(0)).cast("decimal(18,2)")
+        .alias("delinquent_total"))
+    return agg.filter(F.col("delinquent_parcels") >= 1)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelflow.operators import owners as O
+from parcelflow.operators import taxes as T
 from parcelflow.operators.history import snapshot_calendar
-from parcelflow.plans.inputs import roll_info, roll_key_rows
+from parcelflow.plans.inputs import roll_info, roll_key_rows, web_fetches
 
 
 def build_owner_portfolios(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,3 +51,11 @@ def owner_portfolio_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parcels gained and lost by each owner between consecutive snapshots."""
     roll = roll_info(spark, tables_dir)
     return O.owner_portfolio_changes(roll, snapshot_calendar(roll))
+
+
+def delinquency_by_owner_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delinquent parcels and totals per cluster of owners sharing mailing addresses."""
+    roll = roll_info(spark, tables_dir)
+    clusters = O.owner_address_clusters(roll, lambda df: df.checkpoint(eager=True))
+    flags = T.tax_flags(T.extract_tax_status(T.build_tax_info(roll, web_fetches(spark, tables_dir))))
+    return O.cluster_delinquency(roll, clusters, flags)

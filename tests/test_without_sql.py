@@ -202,3 +202,64 @@ def test_replayed_listing_downloads_follow_latest_search(spark, small):
             continue
         want[key] = (url, page["body"])
     assert got == want
+
+
+def _clusters_by_union_find(rows):
+    parent = {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    by_address = defaultdict(list)
+    for r in rows:
+        parent.setdefault(r.owner_name, r.owner_name)
+        if r.ma_street_address is not None:
+            by_address[(r.ma_street_address, r.ma_city, r.ma_state)].append(r.owner_name)
+    for owners in by_address.values():
+        for o in owners[1:]:
+            a, b = find(owners[0]), find(o)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    members = defaultdict(list)
+    for o in parent:
+        members[find(o)].append(o)
+    return {o: min(ms) for ms in members.values() for o in ms}
+
+
+def test_cluster_delinquency_matches_brute_force(spark, small):
+    from decimal import Decimal
+
+    from parcelflow.operators.taxes import tax_flags
+    from parcelflow.plans import taxes as PT
+    roll = roll_info(spark, small)
+    cluster_of = _clusters_by_union_find(
+        roll.filter(F.col("owner_name").isNotNull())
+        .select("owner_name", "ma_street_address", "ma_city", "ma_state").distinct().collect())
+    flags = {(r.county, r.parcel_id): r for r in tax_flags(PT.extract_tax_status(spark, small)).collect()}
+    newest = {r.county: r.d for r in roll.groupBy("county").agg(F.max("source_info_date").alias("d")).collect()}
+    groups = defaultdict(lambda: {"owners": set(), "parcels": set(), "delinquent": set(), "interesting": set(),
+                                  "total": Decimal("0")})
+    seen = set()
+    for r in roll.filter(F.col("owner_name").isNotNull()).collect():
+        if r.source_info_date != newest[r.county]:
+            continue
+        g = groups[(r.county, cluster_of[r.owner_name])]
+        g["owners"].add(r.owner_name)
+        g["parcels"].add(r.parcel_id)
+        f = flags.get((r.county, r.parcel_id))
+        if f is not None and f.delinquent_tax_bill is not None and f.delinquent_tax_bill > 0:
+            g["delinquent"].add(r.parcel_id)
+            if (r.county, r.parcel_id, r.owner_name) not in seen:
+                g["total"] += f.delinquent_tax_bill
+        if f is not None and f.interesting_property:
+            g["interesting"].add(r.parcel_id)
+        seen.add((r.county, r.parcel_id, r.owner_name))
+    want = {k: (len(g["owners"]), len(g["parcels"]), len(g["delinquent"]), len(g["interesting"]), g["total"])
+            for k, g in groups.items() if g["delinquent"]}
+    got = {(r.county, r.cluster_id): (r.owners, r.parcel_count, r.delinquent_parcels, r.interesting_parcels,
+                                      r.delinquent_total)
+           for r in PO.delinquency_by_owner_cluster(spark, small).collect()}
+    assert got == want
