@@ -138,7 +138,9 @@ def owner_address_clusters(roll: DataFrame, checkpoint) -> DataFrame:
 
     Minimum-label propagation over the owner-address bipartite graph: each
     round gives every address the smallest label among its owners and every
-    owner the smallest label among its addresses. Both steps are ordinary
+    owner the smallest label among its addresses, then lets each owner take
+    its label's own label (pointer jumping), so long chains settle in a
+    logarithmic number of rounds. Both steps are ordinary
     partially aggregated group-bys, so a hot address or owner is combined
     map-side. Rounds stop when no label changes; the loop is over rounds, never
     over rows, and runs until labels settle (they only decrease, so it ends).
@@ -153,10 +155,15 @@ def owner_address_clusters(roll: DataFrame, checkpoint) -> DataFrame:
                       .groupBy("address").agg(F.min("label").alias("addr_label")))
         owner_best = (edges.join(addr_label, "address")
                       .groupBy("owner_name").agg(F.min("addr_label").alias("best")))
-        new = (labels.join(owner_best, "owner_name", "left")
-               .select("owner_name", F.least("label", F.coalesce("best", "label")).alias("label"),
-                       (F.col("best") < F.col("label")).alias("_moved")))
-        new = checkpoint(new)
+        hop = labels.join(owner_best, "owner_name", "left").select(
+            "owner_name", "label", F.least("label", F.coalesce("best", "label")).alias("_next"))
+        # Pointer jumping: an owner also takes the label of its label, which
+        # halves label chains each round instead of moving one hop.
+        jumped = hop.alias("a").join(hop.select(F.col("owner_name").alias("_via"), F.col("_next").alias("_far")),
+                                     F.col("a._next") == F.col("_via"), "left")
+        new = jumped.select("owner_name", F.least("_next", F.coalesce("_far", "_next")).alias("_new"), "label")
+        new = checkpoint(new.select("owner_name", F.col("_new").alias("label"),
+                                    (F.col("_new") < F.col("label")).alias("_moved")))
         moved = new.filter(F.col("_moved")).limit(1).count()
         labels = new.drop("_moved")
         if moved == 0:
