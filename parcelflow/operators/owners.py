@@ -34,7 +34,7 @@ OWNER_RECORD_COLUMNS = ["owner_name", "ma_care_of", "ma_attn_name", "ma_street_a
 # Owner-record columns kept as loaded rather than upper-cased.
 OWNER_RECORD_KEEP_CASE = {"ma_city", "ma_state"}
 # Sub-groups per county for the first round of top-k.
-TOP_K_SALT = 64
+TOP_K_SALT = 512
 
 
 def owner_portfolios(roll: DataFrame) -> DataFrame:
