@@ -27,22 +27,24 @@ def line_stream(spark: SparkSession, path: str, fields: list[str], max_files: in
 
 
 def normalized_roll_stream(spark: SparkSession, alameda_path: str, sacramento_path: str,
-                           manifest: DataFrame) -> DataFrame:
+                           manifest: DataFrame, max_files: int | None = None) -> DataFrame:
     """Both counties' lines as roll columns; snapshot labels come from a static manifest join."""
-    ala = R.to_roll_columns(R.normalize_alameda(line_stream(spark, alameda_path, ALAMEDA_FIELDS), manifest))
-    sac = R.to_roll_columns(R.normalize_sacramento(line_stream(spark, sacramento_path, SACRAMENTO_FIELDS),
-                                                   manifest))
+    ala = R.to_roll_columns(R.normalize_alameda(line_stream(spark, alameda_path, ALAMEDA_FIELDS, max_files),
+                                                manifest))
+    sac = R.to_roll_columns(R.normalize_sacramento(
+        line_stream(spark, sacramento_path, SACRAMENTO_FIELDS, max_files), manifest))
     return ala.unionByName(sac)
 
 
 def start_roll_stream(spark: SparkSession, alameda_path: str, sacramento_path: str, manifest: DataFrame,
-                      table_path: str, checkpoint_path: str, available_now: bool = True):
+                      table_path: str, checkpoint_path: str, available_now: bool = True,
+                      max_files: int | None = None):
     """Start the ingest; returns the StreamingQuery."""
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
         rows = R.dedupe_snapshots(batch)
         upsert_partitioned(batch.sparkSession, table_path, rows, R.SNAPSHOT_KEY, ROLL_PARTITIONS)
 
-    stream = normalized_roll_stream(spark, alameda_path, sacramento_path, manifest)
+    stream = normalized_roll_stream(spark, alameda_path, sacramento_path, manifest, max_files)
     writer = stream.writeStream.foreachBatch(upsert_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -153,3 +153,28 @@ def test_manifest_driven_scan_reads_each_layout_in_one_pass(spark, tmp_path):
     loaded = R.load_county(lines, manifest, R.SACRAMENTO)
     got = sorted((r.parcel_id, r.source_info_date) for r in loaded.collect())
     assert got == [("00100200030000", "2019"), ("00100200030000", "2020"), ("00100200040000", "2020")]
+
+
+def test_roll_stream_later_arrival_replaces_earlier(spark, tmp_path):
+    from parcelflow.sources.layouts import string_schema
+    from parcelflow.streaming import roll_stream as RL
+    schema = string_schema(["source_file", *ALAMEDA_FIELDS])
+    manifest = spark.createDataFrame([("ala.tsv", "ALAMEDA", "2020-01-01", "tab_39", "\t")],
+                                     "file_name string, county string, source_info_date string, layout string, "
+                                     "separator string")
+
+    def line(owner):
+        # Made-up roll line for one parcel.
+        values = {f: None for f in ALAMEDA_FIELDS}
+        values.update(apn_short="001-1", owner_name=owner, use_code="1000")
+        return ("ala.tsv", *[values[f] for f in ALAMEDA_FIELDS])
+
+    landing, empty = tmp_path / "ala", tmp_path / "sac"
+    empty.mkdir()
+    spark.createDataFrame([line("ZED FIRST OWNER")], schema).coalesce(1).write.parquet(str(landing / "a"))
+    spark.createDataFrame([line("ABEL LATER OWNER")], schema).coalesce(1).write.parquet(str(landing / "b"))
+    out = tmp_path / "out"
+    RL.start_roll_stream(spark, str(landing / "*"), str(empty), manifest, str(out / "t"), str(out / "cp"),
+                         max_files=1).awaitTermination()
+    rows = read_stored(spark, str(out / "t"), R.ROLL_SCHEMA).collect()
+    assert [(r.parcel_id, r.owner_name) for r in rows] == [("001-1", "ABEL LATER OWNER")]
