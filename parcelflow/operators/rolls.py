@@ -98,19 +98,28 @@ def snapshot_labels(manifest: DataFrame, county: str | None = None, layouts=None
     return m.select("file_name", "source_info_date")
 
 
-def tag_snapshots(lines: DataFrame, manifest: DataFrame, county: str) -> DataFrame:
+def manifest_labels(manifest: DataFrame) -> DataFrame:
+    """(file_name, source_info_date), broadcast after a row-count check.
+
+    The manifest has one row per delivered file, so it joins the lines by
+    broadcast rather than shuffling them.
+    """
+    return checked_broadcast(snapshot_labels(manifest))
+
+
+def tag_snapshots(lines: DataFrame, manifest: DataFrame, county: str, labels: DataFrame | None = None) -> DataFrame:
     """Give each line of `county` its file's snapshot label; lines of unlisted files are dropped.
 
-    The manifest has one row per delivered file, so it is broadcast after a row
-    count check rather than shuffling the lines.
+    `labels` is `manifest_labels(manifest)` when the caller has already checked it.
     """
-    labels = checked_broadcast(snapshot_labels(manifest))
+    labels = labels if labels is not None else manifest_labels(manifest)
     return lines.join(labels, lines["source_file"] == labels["file_name"], "inner").drop("file_name")
 
 
-def normalize_alameda(lines: DataFrame, manifest: DataFrame, bands=ALAMEDA_USE_CODE_BANDS) -> DataFrame:
+def normalize_alameda(lines: DataFrame, manifest: DataFrame, bands=ALAMEDA_USE_CODE_BANDS,
+                      labels: DataFrame | None = None) -> DataFrame:
     """Alameda tab-separated fields to the 42 roll columns (not yet deduplicated)."""
-    tagged = tag_snapshots(lines, manifest, ALAMEDA).withColumn("_use_number", parse_long("use_code"))
+    tagged = tag_snapshots(lines, manifest, ALAMEDA, labels).withColumn("_use_number", parse_long("use_code"))
     city, state = split_city_state("ma_city_state")
     exprs: dict[str, Column] = {
         "county": F.lit(ALAMEDA),
@@ -138,14 +147,14 @@ def is_sacramento_header() -> Column:
     return F.coalesce(clean("mapb") == SACRAMENTO_HEADER, F.lit(False))
 
 
-def normalize_sacramento(lines: DataFrame, manifest: DataFrame,
-                         prefixes=SACRAMENTO_ZONING_PREFIXES, extras: dict[str, Column] | None = None) -> DataFrame:
+def normalize_sacramento(lines: DataFrame, manifest: DataFrame, prefixes=SACRAMENTO_ZONING_PREFIXES,
+                         extras: dict[str, Column] | None = None, labels: DataFrame | None = None) -> DataFrame:
     """Sacramento semicolon fields to its 21 roll columns, dropping header and blank rows.
 
     `extras` adds further named expressions over the raw fields after the roll
     columns; they ride through the same filters.
     """
-    tagged = tag_snapshots(lines, manifest, SACRAMENTO)
+    tagged = tag_snapshots(lines, manifest, SACRAMENTO, labels)
     kept = tagged.filter(clean("mapb").isNotNull() & ~is_sacramento_header())
     exprs: dict[str, Column] = {
         "county": F.lit(SACRAMENTO),
@@ -198,8 +207,9 @@ def dedupe_snapshots(rows: DataFrame) -> DataFrame:
 
 def build_roll_info(alameda_lines: DataFrame, sacramento_lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """All counties' snapshot rows in one table under the 42 roll columns, one row per key."""
-    union = to_roll_columns(normalize_alameda(alameda_lines, manifest)).unionByName(
-        to_roll_columns(normalize_sacramento(sacramento_lines, manifest)))
+    labels = manifest_labels(manifest)
+    union = to_roll_columns(normalize_alameda(alameda_lines, manifest, labels=labels)).unionByName(
+        to_roll_columns(normalize_sacramento(sacramento_lines, manifest, labels=labels)))
     return dedupe_snapshots(union)
 
 
@@ -210,9 +220,10 @@ def roll_keys(alameda_lines: DataFrame, sacramento_lines: DataFrame, manifest: D
     Sacramento id parts), so jobs that need keys alone scan a few columns
     instead of the whole line.
     """
-    ala = (tag_snapshots(alameda_lines, manifest, ALAMEDA)
+    labels = manifest_labels(manifest)
+    ala = (tag_snapshots(alameda_lines, manifest, ALAMEDA, labels)
            .select(F.lit(ALAMEDA).alias("county"), clean("apn_short").alias("parcel_id"), "source_info_date"))
-    sac = (tag_snapshots(sacramento_lines, manifest, SACRAMENTO)
+    sac = (tag_snapshots(sacramento_lines, manifest, SACRAMENTO, labels)
            .filter(clean("mapb").isNotNull() & ~is_sacramento_header())
            .select(F.lit(SACRAMENTO).alias("county"), sacramento_parcel_id().alias("parcel_id"), "source_info_date"))
     return ala.unionByName(sac).filter(F.col("parcel_id").isNotNull()).distinct()
