@@ -17,11 +17,16 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Settings that suit these jobs at any scale: adaptive execution re-plans joins
 # and coalesces or splits shuffle partitions from runtime sizes, and skewed
-# join partitions are split.
+# join partitions are split. Stream state (one key per request message) lives in
+# RocksDB on executor disk rather than the JVM heap, and each micro-batch
+# uploads only its changelog to the checkpoint folder.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
