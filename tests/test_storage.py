@@ -135,6 +135,9 @@ def test_request_stream_decodes_each_message_once(spark, small, tmp_path):
     assert got.count() == got.select("topic", "partition", "offset").distinct().count()
     want = PS.read_download_requests_stream(spark, small)
     assert rows_of_spark(got.select(*RQ.OUTPUT_COLUMNS)) == rows_of_spark(want)
+    # The seen-message state is kept in RocksDB, which checkpoints changelogs.
+    state_files = [f for _, _, files in os.walk(out + "/cp/state") for f in files]
+    assert any(f.endswith(".changelog") for f in state_files)
 
 
 def test_manifest_driven_scan_reads_each_layout_in_one_pass(spark, tmp_path):
