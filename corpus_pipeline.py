@@ -1,5 +1,67 @@
-"""Cleans a table of documents and packs it into training sequences."""
+"""Cleans a table of documents and packs it into training sequences.
+
+Toxic documents, further members of near-duplicate groups and documents that
+repeat a benchmark go; personal data is masked; what is left is packed.
+"""
 
 from __future__ import annotations
 
-STAGES = []
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from parcelflow.llm import decontamination, near_duplicates, packing, personal_data, toxicity
+from parcelflow.llm.queries import TOXIC, id_remainder
+from parcelflow.llm.storage import corpus_table, stored
+from parcelflow.llm.token_counts import default_tokenizer
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents that the toxicity model does not reject. It learns from two thirds of the labelled ids."""
+    labels = corpus_table(spark, tables_dir, "labels").filter(id_remainder(3) != 1)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    return scored.filter(F.col("toxicity") < TOXIC).select(docs.columns)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each group of near copies, the first as the table is stored."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), 4, 4)
+    first = groups.filter(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
+
+
+def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents of which less than a twentieth repeats benchmark items."""
+    marked = decontamination.mark_benchmark_passages(docs, corpus_table(spark, tables_dir, "benchmark"))
+    return marked.filter(~decontamination.is_contaminated()).select(docs.columns)
+
+
+def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """All documents, with the kind of personal data in its place; `n_chars` follows the new text."""
+    found = personal_data.find_personal_data(docs)
+    masked = found.withColumn("text", personal_data.redacted(F.col("text"), F.col("personal_data")))
+    if "n_chars" in docs.columns:
+        masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return masked.select(docs.columns)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of at most 2048 tokens."""
+    return packing.place_documents(docs, default_tokenizer())
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near duplicates", drop_near_duplicates),
+    ("benchmark decontamination", drop_benchmark_copies),
+    ("personal data", mask_personal_data),
+    ("packing", pack_sequences),
+]
+
+
+def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All stages over `documents`, each reading what the one before it wrote."""
+    docs = corpus_table(spark, tables_dir, "documents")
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+    return docs

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.llm.storage import whole_text
+from parcelflow.llm.storage import joined_ranges, whole_text
 
 WINDOW_WORDS = 13
 BLOCK_WORDS = 1_000_000
@@ -121,7 +121,7 @@ def _mark(marked: DataFrame, index, spans: str) -> DataFrame:
                     found.append((start, stop))
                     owners |= of
                 n_words.append(len(words))
-                ranges.append([{"start": a, "stop": b} for a, b in merged(found)])
+                ranges.append([{"start": a, "stop": b} for a, b in joined_ranges(found)])
                 items.append(sorted(owners))
             new = {"n_words": pa.array(n_words, pa.int64()),
                    "hit_spans": pa.array(ranges, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))),
@@ -131,17 +131,6 @@ def _mark(marked: DataFrame, index, spans: str) -> DataFrame:
     return marked.mapInArrow(run, marked.schema)
 
 
-def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Ranges as few disjoint ones that cover the same places."""
-    out: list[tuple[int, int]] = []
-    for start, stop in sorted(ranges):
-        if out and start <= out[-1][1]:
-            out[-1] = (out[-1][0], max(stop, out[-1][1]))
-        else:
-            out.append((start, stop))
-    return out
-
-
 def n_hit():
     """Words of a marked document inside any occurring window."""
     return F.aggregate("hit_spans", F.lit(0).cast("long"), lambda n, r: n + r["stop"] - r["start"])

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.llm.storage import stored, whole_text
+from parcelflow.llm.storage import stored, whole_groups, whole_text
 
 BITS = 64
 FAN_OUT = 8
@@ -162,7 +162,7 @@ def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
     grouped = spread.repartition("node").sortWithinPartitions("node")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in _whole_groups(batches):
+        for rows in whole_groups(batches, "node"):
             values = rows["fingerprint"].to_numpy().view(np.uint64)
             nodes = rows["node"].to_numpy()
             order = np.lexsort((gray_rank(values), nodes))
@@ -177,21 +177,6 @@ def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
     return grouped.mapInPandas(search, "a long, b long").distinct()
 
 
-def _whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Batches sorted by node, cut so that no node's rows are apart."""
-    rest: pd.DataFrame | None = None
-    for batch in batches:
-        if rest is not None:
-            batch = pd.concat([rest, batch], ignore_index=True)
-        nodes = batch["node"].to_numpy()
-        cut = int(np.searchsorted(nodes, nodes[-1])) if nodes.size else 0
-        if cut:
-            yield batch.iloc[:cut]
-        rest = batch.iloc[cut:]
-    if rest is not None and len(rest):
-        yield rest
-
-
 def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """(node, component): each node's smallest reachable node over undirected links (a, b).
 

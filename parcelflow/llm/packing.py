@@ -133,6 +133,12 @@ def pack(pieces: DataFrame, capacity: int = 2048, lanes: int | None = None) -> D
         place, f"{schema}, sequence_id long, offset long")
 
 
-def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
-    """Tokenize, cut and pack documents; one row per piece with its ids and place."""
-    return pack(stored(token_pieces(docs, tokenizer, capacity), "pieces"), capacity)
+def place_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
+    """Tokenize, cut and pack documents: one row per piece with the CRC-32 of its ids and its place.
+
+    The ids themselves are not carried through the shuffles; `token_pieces` gives
+    them again for a document when its sequence is written out.
+    """
+    pieces = token_pieces(docs, tokenizer, capacity)
+    return pack(stored(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"),
+                       "pieces"), capacity)

@@ -2,20 +2,75 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.llm import decontamination, near_duplicates, packing, token_counts
-from parcelflow.llm.storage import corpus_table, stored
+from parcelflow.llm import (decontamination, near_duplicates, packing, page_text, personal_data, repeated_passages,
+                            spot_signatures, suffix_model, token_counts, toxicity)
+from parcelflow.llm.storage import corpus_table
 from parcelflow.session import work_dir
 
 
+TOXIC = 0.7
+
+
+def id_remainder(folds: int) -> Column:
+    """The fold of a document: the CRC-32 of its id as text, modulo the number of folds."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds, F.lit(0))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's fingerprint, and how like it an edited copy and the next document are."""
+    rows = spot_signatures.fingerprint_edits(corpus_table(spark, tables_dir, "documents"))
+    return rows.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        spot_signatures.as_fingerprint(F.col("signatures")).alias("fingerprint"),
+        spot_signatures.as_fingerprint(F.col("edited_signatures")).alias("edited_fingerprint"),
+        spot_signatures.likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"),
+        spot_signatures.likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next"))
+
+
 def document_packing(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of each document lies in training sequences of at most 2048 tokens."""
-    pieces = packing.token_pieces(corpus_table(spark, tables_dir, "documents"),
-                                  tokenizer or token_counts.default_tokenizer())
-    digests = stored(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), "pieces")
-    return packing.pack(digests)
+    return packing.place_documents(corpus_table(spark, tables_dir, "documents"),
+                                   tokenizer or token_counts.default_tokenizer())
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of each web page."""
+    texts = page_text.extract_main_text(corpus_table(spark, tables_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic each document is; a third of the ids is held out from learning."""
+    docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = id_remainder(3) == 1
+    labels = corpus_table(spark, tables_dir, "labels").filter(~held_out)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"))
+
+
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats elsewhere in strings of 400 bytes, and what is left without it."""
+    cut = repeated_passages.remove_repeated_passages(corpus_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["stop"] - r["start"])
+    return cut.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), removed.alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data found in each document: counts by kind, and all spans."""
+    docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs)
+    base = F.filter("personal_data", lambda s: s["strict"] == 1)
+    rows = found.select("doc_id", "personal_data", base.alias("base"))
+    return rows.select(
+        "doc_id", *[F.size(F.filter("base", lambda s: s["kind"] == k)).cast("long").alias(f"n_{name}")
+                    for k, name in enumerate(personal_data.KINDS)],
+        F.sha2(personal_data.as_text(F.col("base")), 256).alias("base_sha256"),
+        personal_data.as_text(F.col("personal_data")).alias("spans"))
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,6 +83,14 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
                          decontamination.is_contaminated().alias("contaminated"))
 
 
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable each document is under a model of the others; a seventh of the ids is held out from learning."""
+    docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = id_remainder(7) == 2
+    scored = suffix_model.score_texts(docs, docs.filter(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the group of near copies it belongs to."""
     groups = near_duplicates.near_duplicate_groups(corpus_table(spark, tables_dir, "documents"), 4, 4)

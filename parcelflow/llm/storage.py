@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,3 +31,29 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def whole_text(column: str = "text"):
     """The text column with NULL read as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
+    """Batches that are sorted by `key`, cut anew so that rows with one key stay together."""
+    rest: pd.DataFrame | None = None
+    for batch in batches:
+        if rest is not None:
+            batch = pd.concat([rest, batch], ignore_index=True)
+        keys = batch[key].to_numpy()
+        cut = int(np.searchsorted(keys, keys[-1])) if keys.size else 0
+        if cut:
+            yield batch.iloc[:cut]
+        rest = batch.iloc[cut:]
+    if rest is not None and len(rest):
+        yield rest
+
+
+def joined_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Ranges as few disjoint ones that cover the same places."""
+    out: list[tuple[int, int]] = []
+    for start, stop in sorted(ranges):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(stop, out[-1][1]))
+        else:
+            out.append((start, stop))
+    return out
