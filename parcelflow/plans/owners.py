@@ -44,7 +44,7 @@ def top_owners_by_parcels(spark: SparkSession, tables_dir: str, k: int = 10) ->
 
 def owner_address_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Owner clusters; each propagation round is checkpointed in the shared folder."""
-    return O.owner_address_clusters(roll_info(spark, tables_dir), lambda df: df.checkpoint(eager=True))
+    return O.owner_address_clusters(roll_info(spark, tables_dir), reliable_checkpoint)
 
 
 def owner_portfolio_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,6 +56,6 @@ def owner_portfolio_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delinquency_by_owner_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delinquent parcels and totals per cluster of owners sharing mailing addresses."""
     roll = roll_info(spark, tables_dir)
-    clusters = O.owner_address_clusters(roll, lambda df: df.checkpoint(eager=True))
+    clusters = O.owner_address_clusters(roll, reliable_checkpoint)
     flags = T.tax_flags(T.extract_tax_status(T.build_tax_info(roll, web_fetches(spark, tables_dir))))
     return O.cluster_delinquency(roll, clusters, flags)
