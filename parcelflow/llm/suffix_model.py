@@ -17,6 +17,8 @@ from parcelflow.llm.storage import stored, whole_text
 DEPTH = 6
 LEAST_SHARE = 1e-5
 COMMON_WORDS = 100_000
+# Share of a word's probability that comes from its part in the text so far.
+RECENT = 0.2
 COUNTED_AT_ONCE = 400_000
 REMEMBERED_WORDS = 400_000
 # Around the letters of a word; neither is a letter, as words hold no white space.
@@ -166,7 +168,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     base_score (add-one word frequencies) and score (the model), both log10
     probabilities of the whole text, lower-cased, with its end. The model takes a
     discount off every word's count and gives what that frees to all words as the
-    suffix tree spells them. Counts of the COMMON_WORDS most frequent words go to
+    suffix tree spells them; RECENT of the probability goes by the words that the text
+    has had so far. Counts of the COMMON_WORDS most frequent words go to
     every task; occurrences of all other words meet their counts in a join.
 
     NULL reads as the empty text, which is one token; repeated rows are scored
@@ -179,6 +182,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         F.count(F.when(F.col("n") == 2, 1))).first()
     discount = once / (once + 2 * twice) if once and twice else 0.5
     freed = discount * kinds if tokens else 1.0
+    size = max(tokens, 1)
     tree = learn_suffix_tree(words)
     common = {bytes(r["word"]): r["n"] for r in words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()}
     shared = spark.sparkContext.broadcast((tree, common))
@@ -187,21 +191,34 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, common = shared.value
         spelled = state.setdefault("spelled", _WordScores(tree))
-        logs = {w: (math.log10(n + 1), math.log10(max(n - discount, 0) + freed * 10 ** tree.word(w)))
-                for w, n in common.items()}
+        shares = {w: (max(n - discount, 0) + freed * 10 ** tree.word(w)) / size for w, n in common.items()}
         for batch in batches:
-            sums, rare, sizes = [], [], []
+            sums, rare, recent, sizes = [], [], [], []
             for text in batch.column("text").to_pylist():
                 found = words_of(text)
-                known = [logs[w] for w in found if w in logs]
-                others = [w for w in found if w not in logs] if len(known) < len(found) else []
-                sums.append((len(found), len(known), math.fsum(k[0] for k in known), math.fsum(k[1] for k in known)))
-                sizes.append(len(others))
-                rare += others
+                had: dict[bytes, int] = {}
+                before = []
+                for word in found:
+                    n = had.get(word, 0)
+                    before.append(n)
+                    had[word] = n + 1
+                part = np.array(before) / np.maximum(np.arange(len(found)), 1)
+                part[0] = -1                          # nothing comes before the first word
+                counts = np.array([common.get(w, 0) for w in found])
+                known = counts > 0
+                share = np.array([shares.get(w, 1.0) for w in found])
+                mixed = np.where(part < 0, share, (1 - RECENT) * share + RECENT * part)
+                sums.append((len(found), known.sum(), np.log10(counts + 1).sum(), np.log10(mixed[known]).sum()))
+                others = np.flatnonzero(~known)
+                sizes.append(others.size)
+                rare += [found[k] for k in others]
+                recent.append(part[others])
             numbers = np.array(sums, dtype=float).reshape(-1, 4)
             hashes = np.array([xxhash.xxh64_intdigest(w, 42) for w in rare], np.uint64).view(np.int64)
             chances = np.array([spelled[w] for w in rare], np.float32)
-            pairs = pa.StructArray.from_arrays([pa.array(hashes), pa.array(chances)], names=["hash", "spelled"])
+            recent = np.concatenate([*recent, np.empty(0)]).astype(np.float32)
+            pairs = pa.StructArray.from_arrays([pa.array(hashes), pa.array(chances), pa.array(recent)],
+                                               names=["hash", "spelled", "recent"])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), batch.column("doc_id"), pa.array(numbers[:, 0].astype(np.int64)),
                  pa.array(numbers[:, 1].astype(np.int64)), pa.array(numbers[:, 2]), pa.array(numbers[:, 3]),
@@ -212,17 +229,19 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                        whole_text().alias("text"))
     scored = stored(rows.mapInArrow(
         score, "row long, doc_id long, n_tokens long, n_known long, logs double, score double, "
-               "rare array<struct<hash:long,spelled:float>>"), "scored")
+               "rare array<struct<hash:long,spelled:float,recent:float>>"), "scored")
     counts = words.select(F.xxhash64("word").alias("hash"), "n")
-    share = F.greatest(F.col("n") - discount, F.lit(0.0)) + freed * F.pow(F.lit(10.0), F.col("spelled").cast("double"))
+    share = (F.greatest(F.col("n") - discount, F.lit(0.0))
+             + freed * F.pow(F.lit(10.0), F.col("spelled").cast("double"))) / size
+    mixed = F.when(F.col("recent") < 0, share).otherwise((1 - RECENT) * share + RECENT * F.col("recent"))
     met = (scored.select("row", F.inline("rare")).join(counts, "hash", "left")
            .withColumn("n", F.coalesce("n", F.lit(0))).groupBy("row")
            .agg(F.count(F.when(F.col("n") > 0, 1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"),
-                F.sum(F.log10(share)).alias("more_score")))
+                F.sum(F.log10(mixed)).alias("more_score")))
     none = F.lit(0)
     return scored.join(met, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", none)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("more_logs", none) - F.col("n_tokens") * math.log10(tokens + kinds + 1))
         .alias("base_score"),
-        (F.col("score") + F.coalesce("more_score", none) - F.col("n_tokens") * math.log10(max(tokens, 1))).alias("score"))
+        (F.col("score") + F.coalesce("more_score", none)).alias("score"))
