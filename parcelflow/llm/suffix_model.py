@@ -16,11 +16,11 @@ from parcelflow.llm.storage import stored, whole_text
 
 DEPTH = 6
 LEAST_SHARE = 1e-5
-COMMON_WORDS = 100_000
+COMMON_SHARE = 2e-6
 # Share of a word's probability that comes from its part in the text so far.
 RECENT = 0.2
 COUNTED_AT_ONCE = 400_000
-REMEMBERED_WORDS = 400_000
+REMEMBERED = 300_000
 # Around the letters of a word; neither is a letter, as words hold no white space.
 START, END = " ", "\n"
 _LETTERS = 0x110000
@@ -56,23 +56,47 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def _context_counts(words: DataFrame, depth: int) -> DataFrame:
-    """(context, letter, n): in how many different words each letter follows each run of up to `depth` letters."""
+    """(context, letter, n): in how many different words each letter follows each run of up to `depth` letters.
+
+    Only each letter with its longest context is counted in the words; shorter
+    contexts add up from those.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: Counter = Counter()
-        types = [pa.string(), pa.string()]
         for batch in batches:
             for word in batch.column("word").to_pylist():
-                line = START + word.decode() + END
-                for at in range(1, len(line)):
-                    for first in range(max(0, at - depth), at + 1):
-                        totals[line[first:at + 1]] += 1
+                totals.update(letters_of(word, depth))
                 if len(totals) >= COUNTED_AT_ONCE:
-                    yield _flushed(totals, ["context", "letter"], types, lambda k: (k[:-1], k[-1]))
+                    yield _flushed(totals, ["letters"], [pa.string()], lambda k: (k,))
                     totals.clear()
-        yield _flushed(totals, ["context", "letter"], types, lambda k: (k[:-1], k[-1]))
+        yield _flushed(totals, ["letters"], [pa.string()], lambda k: (k,))
+
+    longest = (words.filter(F.octet_length("word") > 0).mapInArrow(count, "letters string, n long")
+               .groupBy("letters").agg(F.sum("n").alias("n")))
+    return (longest.select("letters", "n", F.explode(F.sequence(F.lit(1), F.length("letters"))).alias("from"))
+            .groupBy(F.expr("substring(letters, from, length(letters) - from)").alias("context"),
+                     F.expr("substring(letters, -1, 1)").alias("letter")).agg(F.sum("n").alias("n")))
 
-    return (words.filter(F.octet_length("word") > 0).mapInArrow(count, "context string, letter string, n long")
-            .groupBy("context", "letter").agg(F.sum("n").alias("n")))
+
+def letters_of(word: bytes, depth: int) -> list[str]:
+    """Each letter of a word and its end, after up to `depth` letters before it."""
+    line = START + word.decode() + END
+    return [line[max(0, at - depth):at + 1] for at in range(1, len(line))]
+
+
+class _Letters(dict):
+    """log10 probabilities of letters after the letters before them; bounded."""
+
+    def __init__(self, tree: SuffixTree):
+        super().__init__()
+        self.tree = tree
+
+    def __missing__(self, letters: str) -> float:
+        score = math.log10(self.tree.chance(self.tree.state(letters[:-1]), letters[-1]))
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[letters] = score
+        return score
 
 
 class SuffixTree:
@@ -88,6 +112,7 @@ class SuffixTree:
         self.nodes: dict[str, tuple[dict[str, float], float, str | None]] = {}
         size = max(2, sum(counts.get("", {}).values()))
         self.depth = 0
+        self._letters: _Letters | None = None
         for context in sorted(counts, key=lambda c: (len(c), c)):
             seen = counts[context]
             total, kinds = sum(seen.values()), len(seen)
@@ -125,24 +150,12 @@ class SuffixTree:
         """log10 probability of one word, or of the end of the text, after any other word."""
         if word == END_OF_TEXT:
             return self.ends
-        line = START + word.decode() + END
-        return self.goes_on + sum(math.log10(self.chance(self.state(line[:k]), line[k])) for k in range(1, len(line)))
-
-
-class _WordScores(dict):
-    """Scores of words met so far; bounded."""
-
-    def __init__(self, tree: SuffixTree):
-        super().__init__()
-        self.tree = tree
+        if self._letters is None:
+            self._letters = _Letters(self)
+        return self.goes_on + sum(map(self._letters.__getitem__, letters_of(word, max(self.depth, 1))))
 
-    def __missing__(self, word: bytes) -> float:
-        score = self.tree.word(word)
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= 64:
-            self[word] = score
-        return score
+    def __getstate__(self):
+        return self.__dict__ | {"_letters": None}
 
 
 def learn_suffix_tree(words: DataFrame, depth: int = DEPTH, least_share: float = LEAST_SHARE) -> SuffixTree:
@@ -169,8 +182,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     probabilities of the whole text, lower-cased, with its end. The model takes a
     discount off every word's count and gives what that frees to all words as the
     suffix tree spells them; RECENT of the probability goes by the words that the text
-    has had so far. Counts of the COMMON_WORDS most frequent words go to
-    every task; occurrences of all other words meet their counts in a join.
+    has had so far. Counts of words with
+    COMMON_SHARE of all tokens or more, at most 1 / COMMON_SHARE words, go to every
+    task; occurrences of all other words meet their counts in a join.
 
     NULL reads as the empty text, which is one token; repeated rows are scored
     each; an empty training table gives every text a finite score.
@@ -184,13 +198,11 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     freed = discount * kinds if tokens else 1.0
     size = max(tokens, 1)
     tree = learn_suffix_tree(words)
-    common = {bytes(r["word"]): r["n"] for r in words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()}
+    common = {bytes(r["word"]): r["n"] for r in words.filter(F.col("n") >= max(2.0, COMMON_SHARE * tokens)).collect()}
     shared = spark.sparkContext.broadcast((tree, common))
-    state: dict = {}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, common = shared.value
-        spelled = state.setdefault("spelled", _WordScores(tree))
         shares = {w: (max(n - discount, 0) + freed * 10 ** tree.word(w)) / size for w, n in common.items()}
         for batch in batches:
             sums, rare, recent, sizes = [], [], [], []
@@ -215,7 +227,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 recent.append(part[others])
             numbers = np.array(sums, dtype=float).reshape(-1, 4)
             hashes = np.array([xxhash.xxh64_intdigest(w, 42) for w in rare], np.uint64).view(np.int64)
-            chances = np.array([spelled[w] for w in rare], np.float32)
+            chances = np.array([tree.word(w) for w in rare], np.float32)
             recent = np.concatenate([*recent, np.empty(0)]).astype(np.float32)
             pairs = pa.StructArray.from_arrays([pa.array(hashes), pa.array(chances), pa.array(recent)],
                                                names=["hash", "spelled", "recent"])

@@ -4,36 +4,39 @@ from __future__ import annotations
 
 import functools
 import json
-import re
 import struct
 
-# A byte-level tokenizer never joins a character to the ASCII white space after
-# it, so a text may be cut there and equal pieces encoded once.
-_PIECES = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
-# White space outside ASCII can join a run of spaces: such texts are encoded whole.
-_OTHER_SPACE = r"\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-REMEMBERED_PIECES = 400_000
-_LONGEST_REMEMBERED = 64
+# How a byte-level tokenizer without a pattern of its own parts a text before it merges bytes.
+_BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _packed(ids) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+def _byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in byte-level vocabularies."""
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
 
-class _Pieces(dict):
-    """Ids of text pieces met so far; emptied when full, so that memory stays bounded."""
+def _merge_encoder(settings: dict):
+    """A faster encoder with the same ids, if the tokenizer is plain byte-level BPE; else None."""
+    before, model = settings.get("pre_tokenizer") or {}, settings["model"]
+    plain = (before.get("type") == "ByteLevel" and not before.get("add_prefix_space") and before.get("use_regex", True)
+             and settings.get("normalizer") is None and model.get("type") == "BPE" and not model.get("dropout")
+             and not any(t.get("lstrip") or t.get("rstrip") or t.get("single_word")
+                         for t in settings.get("added_tokens") or []))
+    if not plain:
+        return None
+    vocabulary, special = model["vocab"], {t["content"]: t["id"] for t in settings.get("added_tokens") or []}
+    pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+    order = [vocabulary.get(a + b, -1) for a, b in pairs]
+    if any(a >= b for a, b in zip(order, order[1:])):
+        return None                                   # merges in another order than ids
+    import tiktoken
 
-    def __init__(self, encode):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = _packed(self.encode(piece))
-        if len(piece) <= _LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
+    letters = _byte_letters()
+    ranks = {bytes(letters[c] for c in token): n for token, n in vocabulary.items() if token not in special}
+    encoder = tiktoken.Encoding("merges", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return lambda text: encoder.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 
 class TokenIds:
@@ -44,31 +47,24 @@ class TokenIds:
     """
 
     def __init__(self, path: str):
-        self._whole = None
         if path.endswith(".model"):
             import sentencepiece
 
-            self._encode = sentencepiece.SentencePieceProcessor(model_file=path).encode
-            self._pieces = None
-            return
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._encode = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-        settings = json.loads(tokenizer.to_str())
-        before = settings.get("pre_tokenizer") or {}
-        alone = (before.get("type") == "ByteLevel" and not before.get("add_prefix_space")
-                 and before.get("use_regex", True) and settings.get("normalizer") is None)
-        self._pieces = _Pieces(self._encode) if alone else None
-        special = [re.escape(t["content"]) for t in settings.get("added_tokens") or []]
-        self._whole = re.compile("|".join([f"[{_OTHER_SPACE}]", *special]))
+            encode = sentencepiece.SentencePieceProcessor(model_file=path).encode
+        else:
+            from tokenizers import Tokenizer
+
+            tokenizer = Tokenizer.from_file(path)
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            encode = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+            if merged := _merge_encoder(json.loads(tokenizer.to_str())):
+                self._encode = merged
+                return
+        self._encode = lambda text: struct.pack(f"<{len(ids := encode(text))}I", *ids)
 
     def __call__(self, text: str) -> bytes:
-        if self._pieces is None or self._whole.search(text):
-            return _packed(self._encode(text))
-        return b"".join(map(self._pieces.__getitem__, _PIECES.findall(text)))
+        return self._encode(text)
 
 
 @functools.cache
