@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -48,7 +49,6 @@ class LexiconTrie:
                 half = len(term) // 2
                 self.heads.add(term[:half])
                 self.tails.add(term[half:])
-        self.halves = sorted({len(h) for h in self.heads} | {len(t) for t in self.tails})
 
     def exact(self, word: str) -> float:
         """The weight of the word itself or of the heaviest stem that starts it; 0 if neither is a term."""
@@ -57,27 +57,38 @@ class LexiconTrie:
     def misspelled(self, word: str) -> float:
         """The weight of the heaviest term at one edit from the word; 0 if there is none.
 
-        The automaton's state is the row of edit distances between the trie's
-        prefix and each prefix of the word; a branch ends when no entry is 0 or 1.
-        One edit leaves one half of a term as it was, which rules out most words.
+        The automaton first reads letters that trie and word share. From each place
+        on that path it takes one edit, after which the rest must follow exactly. One
+        edit leaves one half of a term as it was, which rules out most words.
         """
-        if not any(word[:n] in self.heads or word[-n:] in self.tails for n in self.halves):
+        size = len(word)
+        if not (any(word[:n] in self.heads for n in range((size - 1) // 2, (size + 1) // 2 + 1))
+                or any(word[-n:] in self.tails for n in range(size // 2, size // 2 + 2))):
             return 0.0
-        best, open_nodes = 0.0, [(self.root, list(range(len(word) + 1)))]
-        while open_nodes:
-            node, row = open_nodes.pop()
-            for letter, below in node.items():
-                if letter == "":
-                    if row[-1] <= 1:
-                        best = max(best, self.weights[below])
-                    continue
-                new = [row[0] + 1]
-                for k, other in enumerate(word):
-                    new.append(min(new[k] + 1, row[k + 1] + 1, row[k] + (other != letter)))
-                if min(new) <= 1:
-                    open_nodes.append((below, new))
+        letters = [*word, ""]                                     # "" leads from a node to the term that ends there
+        best, node = 0.0, self.root
+        for at, letter in enumerate(letters):
+            after = letters[at + 1] if letter else None
+            if after in node:                                     # a letter too many
+                best = max(best, self._ending(node, letters[at + 1:]))
+            for other, below in node.items():
+                if other and letter in below:                     # a letter left out
+                    best = max(best, self._ending(below, letters[at:]))
+                if other and after in below:                      # another letter
+                    best = max(best, self._ending(below, letters[at + 1:]))
+            node = node.get(letter)
+            if node is None:
+                break
         return best
 
+    def _ending(self, node: dict, letters: list[str]) -> float:
+        """The weight of the term that the letters lead to; 0 if they lead nowhere."""
+        for letter in letters:
+            node = node.get(letter)
+            if node is None:
+                return 0.0
+        return self.weights[node]
+
 
 class _Words(dict):
     """(weight, misspelled) of words met so far, None for words that are no terms; bounded."""
@@ -134,8 +145,9 @@ class ToxicityModel:
         first, last = max(0, k - CONTEXT_WORDS), min(len(words), k + CONTEXT_WORDS + 1)
         around = words[first:last]
         end = places[last] if last < len(places) else places[-1] + len(words[-1]) + 2
-        before = any(places[first] - 2 <= q < places[k] for q in quotes)
-        after = any(places[k] < q <= end for q in quotes)
+        here = bisect(quotes, places[k])
+        before = here > 0 and quotes[here - 1] >= places[first] - 2
+        after = here < len(quotes) and quotes[here] <= end
         score = 0.6 * (before and after) + 0.4 * any(w in REPORTING for w in around)
         return score * (0.5 if any(w in ADDRESSING for w in around) else 1.0)
 
