@@ -34,8 +34,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache_dir: str) -> DataFrame:
     """Add `n_bytes` and `n_tokens` to each (doc_id, text) row.
 
     A text's digest is looked up among the counts stored in `cache_dir` for
-    this tokenizer version; each distinct text without a count is encoded once,
-    and its count is appended there for later runs. Only one copy of a missing
+    this tokenizer version; each distinct text without a count is encoded once
+    (again only for rows that repeat both its id and its text), and its count is
+    appended there for later runs. Only one copy of a missing
     text is shuffled, by the id of the document that stands for it, so a text
     that fills a third of the table is no heavy key.
 
