@@ -55,31 +55,35 @@ def html_amount(body: Column, markers: tuple[str, str]) -> Column:
     commas and dots right after, with `end` somewhere later. Line breaks are
     ignored; commas are dropped; no match, a malformed run or zero give NULL."""
     start, end = markers
-    text = F.regexp_replace(body, "[\r\n]", "")
-    pattern = f"(?s){re.escape(start)}[^$]*\\$([0-9,.]*).*{re.escape(end)}"
-    run = F.replace(F.regexp_extract(text, pattern, 1), F.lit(","), F.lit(""))
-    amount = F.when(run.rlike(_DECIMAL_RUN), run.try_cast(BILL_TYPE))
+    section = F.get(F.split(F.translate(body, "\r\n", ""), re.escape(start), 2), F.lit(1))
+    money = F.get(F.split(section, "[$]", 2), F.lit(1))
+    run = F.translate(F.regexp_extract(money, "^[0-9.,]+", 0), ",", "")
+    amount = F.when(F.contains(money, F.lit(end)) & run.rlike(_DECIMAL_RUN), run.try_cast(BILL_TYPE))
     return F.nullif(amount, F.lit(0).cast(BILL_TYPE))
 
 
 def json_amount(document: Column, path: str) -> Column:
     """Amount at `path` of a JSON document, as a number or a plain decimal string.
 
-    Invalid JSON, a missing member, comma grouping or other text give NULL;
-    zero stays zero.
+    Numbers may have an exponent. Invalid JSON, a missing member, comma grouping
+    or other text give NULL; zero stays zero.
     """
-    value = F.try_variant_get(F.try_parse_json(document), path, "string")
-    return F.when(is_json_object_text(document) & value.rlike(_PLAIN_DECIMAL), value.try_cast(BILL_TYPE))
+    value = F.try_variant_get(F.try_parse_json(document), path, "variant")
+    text = F.try_variant_get(value, "$", "string")
+    number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    return F.when(is_json_object_text(document) & (number | text.rlike(_PLAIN_DECIMAL)), text.try_cast(BILL_TYPE))
 
 
 def is_json_object_text(document: Column) -> Column:
-    """Text that starts with `{` and ends with `}` around optional whitespace.
+    """Text that is one JSON object and nothing else but surrounding whitespace.
 
-    The JSON parser tolerates trailing text after a complete value; this
-    shape test rejects such documents, as a strict parser would.
+    The JSON parser tolerates trailing text after a complete value. Inside an
+    array and inside an object such text is an error, whichever bracket it
+    starts with.
     """
     trimmed = F.btrim(document, F.lit(UNICODE_WHITESPACE))
-    return F.coalesce(trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
+    whole = [F.try_parse_json(F.concat(F.lit(a), trimmed, F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"d":', "}"))]
+    return F.coalesce(trimmed.startswith("{") & trimmed.endswith("}") & whole[0] & whole[1], F.lit(False))
 
 
 def first_listing_url(body: Column, prefix: str = LISTING_PREFIX) -> Column:

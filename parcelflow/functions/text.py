@@ -18,8 +18,7 @@ UNICODE_WHITESPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-# An optional sign followed by ASCII digits: the only text accepted as an integer.
-_PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER_LETTERS = "+-0123456789"
 
 
 def _col(c: str | Column) -> Column:
@@ -44,11 +43,12 @@ def parse_long(c: str | Column, already_clean: bool = False) -> Column:
     """Text to a long: an optional sign and ASCII digits, else NULL.
 
     `007` is 7 and `+5` is 5, while `1,000`, `12.7`, `1e3` and values beyond
-    the long range are NULL. An ANSI `try_cast` of the cleaned text accepts
-    exactly that form, with no regular expression per value.
+    the long range are NULL. An ANSI `try_cast` of text made of signs and digits
+    accepts exactly that form, with no regular expression per value; on its own
+    it would overlook control characters around the digits.
     """
     x = _col(c) if already_clean else clean(c)
-    return x.try_cast("long")
+    return F.when(F.btrim(x, F.lit(_INTEGER_LETTERS)) == "", x.try_cast("long"))
 
 
 def split_city_state(c: str | Column) -> tuple[Column, Column]:

@@ -1,35 +1,15 @@
-"""Broadcast only what is proven small.
-
-Small sides here are metadata: the file manifest (one row per delivered
-file), snapshot calendars (a subset of the manifest's dates) and endpoint or
-score tables with a fixed number of rows. `checked_broadcast` counts a side
-before hinting it; past the limit the hint is withheld and Spark plans a
-shuffle join instead.
-"""
+"""Broadcast hints for sides that are small by construction."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a broadcast side may hold; one row per delivered roll file is far below it.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for `df` when it has at most `max_rows` rows, else `df` as is.
-
-    Counting reads at most `max_rows + 1` rows, so the check stays cheap even
-    when the side turns out large.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def bounded_broadcast(df: DataFrame) -> DataFrame:
     """Broadcast hint for a side whose row count is bounded by construction.
 
-    Used for snapshot calendars (at most one row per manifest file, which
-    `checked_broadcast` already counted) and for tables of fixed size.
+    Used for snapshot calendars (at most one row per manifest file) and for
+    tables of fixed size.
     """
     return F.broadcast(df)

@@ -70,10 +70,10 @@ def with_split(features: DataFrame, fraction: float = 0.8, seed: int = 0) -> Dat
 
 
 def fit_sale_model(train: DataFrame) -> ALSModel:
-    """ALS over (user, item, future_sale) train rows; seeded so reruns repeat."""
+    """ALS over each cell's mean future_sale, at most 2 x 8 ratings; seeded so reruns repeat."""
     als = ALS(rank=ALS_RANK, maxIter=ALS_ITERATIONS, regParam=ALS_REGULARIZATION, userCol="user",
               itemCol="item", ratingCol=LABEL, seed=ALS_SEED, coldStartStrategy="drop", nonnegative=False)
-    return als.fit(train.select("user", "item", F.col(LABEL).cast("float").alias(LABEL)))
+    return als.fit(train.groupBy("user", "item").agg(F.avg(LABEL).cast("float").alias(LABEL)))
 
 
 def cell_scores(model: ALSModel, train: DataFrame) -> DataFrame:

@@ -20,7 +20,6 @@ from parcelflow.functions.codes import (
     parse_day_month_year, reformat_document_date,
 )
 from parcelflow.functions.text import clean, clean_upper, parse_long, split_city_state
-from parcelflow.operators.broadcast import checked_broadcast
 from parcelflow.sources.layouts import ALAMEDA_FIELDS, SACRAMENTO_FIELDS, SF_MAILING_SLICES
 
 KEY = ["county", "parcel_id"]
@@ -99,12 +98,11 @@ def snapshot_labels(manifest: DataFrame, county: str | None = None, layouts=None
 
 
 def manifest_labels(manifest: DataFrame) -> DataFrame:
-    """(file_name, source_info_date), broadcast after a row-count check.
+    """(file_name, source_info_date) of each delivered file.
 
-    The manifest has one row per delivered file, so it joins the lines by
-    broadcast rather than shuffling them.
+    The planner broadcasts it as long as its size allows that.
     """
-    return checked_broadcast(snapshot_labels(manifest))
+    return snapshot_labels(manifest)
 
 
 def tag_snapshots(lines: DataFrame, manifest: DataFrame, county: str, labels: DataFrame | None = None) -> DataFrame:

@@ -20,9 +20,11 @@ def _latest_ok(kind: str, county: str) -> str:
 
 
 def _html_amount(body: str, start: str, end: str) -> str:
-    text = f"regexp_replace({body}, '[\\r\\n]', '', 'g')"
-    run = (f"replace(regexp_extract({text}, '(?s){start}[^$]*\\$([0-9,.]*).*{end}', 1), ',', '')")
-    return (f"nullif(CASE WHEN regexp_full_match({run}, '([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+    text = f"translate({body}, chr(13) || chr(10), '')"
+    section = f"substr({text}, nullif(strpos({text}, '{start}'), 0) + {len(start)})"
+    money = f"substr({section}, nullif(strpos({section}, '$'), 0) + 1)"
+    run = f"replace(regexp_extract({money}, '^[0-9.,]+'), ',', '')"
+    return (f"nullif(CASE WHEN contains({money}, '{end}') AND regexp_full_match({run}, '([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
             f"THEN TRY_CAST({run} AS DECIMAL(14,2)) END, 0)")
 
 

@@ -30,7 +30,7 @@ def tax_info(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tax_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return T.extract_tax_status(tax_info(spark, tables_dir))
+    return T.extract_tax_status(T.tax_documents(web_fetches(spark, tables_dir)))
 
 
 def seed_tax_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def flag_interesting(spark: SparkSession, tables_dir: str, threshold=T.INTERESTI
 def attach_tax_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bills and flag on each county's newest history rows; other history rows carry NULLs."""
     roll = roll_info(spark, tables_dir)
-    flags = T.tax_flags(T.extract_tax_status(T.build_tax_info(roll, web_fetches(spark, tables_dir))))
+    flags = T.tax_flags(tax_status(spark, tables_dir))
     frame = H.history_spine(roll, [])
     return H.attach_tax_status(frame.select("county", "parcel_id", "source_info_date", "is_newest"), flags).select(
         "county", "parcel_id", "source_info_date", *H.TAX_COLUMNS)

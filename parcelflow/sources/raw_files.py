@@ -7,6 +7,8 @@ the staged `*_lines` tables, so the same load code runs on either.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,17 +61,14 @@ def scan_manifest_files(spark: SparkSession, manifest: DataFrame, root: str, lay
     """Read every file of one layout named by the manifest under `root` in one scan.
 
     The manifest is metadata (one row per delivered file), so listing its file
-    names on the driver is cheap; the files themselves are read in parallel.
+    names on the driver is cheap; the files themselves are read in parallel. A
+    file without a separator has the usual one of its layout.
     """
     rows = manifest.filter(F.col("layout") == layout).select("file_name", "separator").collect()
     if not rows:
         return spark.createDataFrame([], string_schema(["source_file", *fields]))
-    seps = {r["separator"] for r in rows}
-    if len(seps) != 1:
-        parts = [scan_delimited(spark, [f"{root}/{r['file_name']}" for r in rows if r["separator"] == s], fields, s)
-                 for s in seps]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-    return scan_delimited(spark, [f"{root}/{r['file_name']}" for r in rows], fields, seps.pop())
+    files: dict[str, list[str]] = {}
+    for r in rows:
+        sep = r["separator"] or (";" if layout.startswith("semicolon") else "\t")
+        files.setdefault(sep, []).append(f"{root}/{r['file_name']}")
+    return reduce(DataFrame.unionByName, [scan_delimited(spark, paths, fields, sep) for sep, paths in files.items()])

@@ -150,3 +150,15 @@ def test_interesting_threshold(spark):
     df = spark.createDataFrame([(Decimal("10000.00"),), (Decimal("10000.01"),), (None,)],
                                "delinquent_tax_bill decimal(14,2)")
     assert [r[0] for r in df.select(interesting()).collect()] == [False, True, False]
+
+
+def test_control_characters_are_no_part_of_an_integer(spark):
+    assert one_column(spark, ["5\x00", "\x015", "5\x7f", "+-5", "5-", "+", "5"], parse_long) == [None] * 6 + [5]
+
+
+def test_json_amounts_in_exponent_form_and_after_broken_ends(spark):
+    bill = '{"Bills":[{"BillAmount":%s}]}'
+    docs = [bill % "1.25E7", bill % "12.5", bill % '"12.5"', bill % '"1e3"', bill % "true", bill % "null", bill % "7" + " }",
+            (bill % "7") * 2, bill % "7" + "]}", bill % "7" + " \n"]
+    got = one_column(spark, docs, lambda c: json_amount(c, CURRENT_BILL_PATH))
+    assert got == [Decimal("12500000.00"), Decimal("12.50"), Decimal("12.50"), *[None] * 6, Decimal("7.00")]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -150,7 +151,7 @@ def test_manifest_driven_scan_reads_each_layout_in_one_pass(spark, tmp_path):
     (folder / "roll_2020.txt").write_text(row + "\n" + row.replace("003", "004") + "\n")
     manifest = spark.createDataFrame(
         [("roll_2019.txt", "SACRAMENTO", "2019", "semicolon_29", ";"),
-         ("roll_2020.txt", "SACRAMENTO", "2020", "semicolon_29", ";")],
+         ("roll_2020.txt", "SACRAMENTO", "2020", "semicolon_29", None)],
         "file_name string, county string, source_info_date string, layout string, separator string")
     lines = scan_manifest_files(spark, manifest, str(folder), "semicolon_29", SACRAMENTO_FIELDS)
     loaded = R.load_county(lines, manifest, R.SACRAMENTO)
@@ -181,3 +182,18 @@ def test_roll_stream_later_arrival_replaces_earlier(spark, tmp_path):
                          max_files=1).awaitTermination()
     rows = read_stored(spark, str(out / "t"), R.ROLL_SCHEMA).collect()
     assert [(r.parcel_id, r.owner_name) for r in rows] == [("001-1", "ABEL LATER OWNER")]
+
+
+def test_tax_stream_starts_with_a_batch_without_tax_documents(spark, tmp_path):
+    from parcelflow.streaming import tax_stream as TX
+    schema = "fetch_id long, county string, parcel_id string, doc_kind string, url string, body string, fetched_at timestamp"
+    # Made-up downloads: a listing page first, then a tax summary.
+    attempts = [(1, "ALAMEDA", "1", "listing_html", "u", "page"),
+                (2, "SACRAMENTO", "2", "tax_summary_json", "u", '{"Bills":[{"BillAmount":5}]}')]
+    for n, attempt in enumerate(attempts):
+        row = spark.createDataFrame([(*attempt, datetime(2023, 7, n + 1))], schema)
+        row.coalesce(1).write.parquet(str(tmp_path / "log" / str(n)))
+        TX.start_tax_status_stream(spark, str(tmp_path / "log" / "*"), row.schema, str(tmp_path / "docs"),
+                                   str(tmp_path / "status"), str(tmp_path / "cp")).awaitTermination()
+    rows = read_stored(spark, str(tmp_path / "status"), TX.STATUS_SCHEMA).collect()
+    assert [(r.parcel_id, float(r.current_tax_bill)) for r in rows] == [("2", 5.0)]
