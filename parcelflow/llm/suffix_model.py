@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -174,6 +175,17 @@ def learn_suffix_tree(words: DataFrame, depth: int = DEPTH, least_share: float =
     return SuffixTree(kept, sums[1] or 0, sums[0] or 0)
 
 
+def _spelled(words: DataFrame, tree) -> DataFrame:
+    """Counted words with `spelled`, their log10 probability by the broadcast tree."""
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chances = [tree.value.word(w) for w in batch.column("word").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(chances, pa.float64())],
+                                             names=["word", "n", "spelled"])
+
+    return words.select("word", "n").mapInArrow(spell, "word binary, n long, spelled double")
+
+
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Score each document by a suffix tree and by word frequencies, both learned from `training`.
 
@@ -197,13 +209,19 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     discount = once / (once + 2 * twice) if once and twice else 0.5
     freed = discount * kinds if tokens else 1.0
     size = max(tokens, 1)
-    tree = learn_suffix_tree(words)
-    common = {bytes(r["word"]): r["n"] for r in words.filter(F.col("n") >= max(2.0, COMMON_SHARE * tokens)).collect()}
-    shared = spark.sparkContext.broadcast((tree, common))
+    tree = spark.sparkContext.broadcast(learn_suffix_tree(words))
+    share = (F.greatest(F.col("n") - discount, F.lit(0.0))
+             + freed * F.pow(F.lit(10.0), F.col("spelled").cast("double"))) / size
+    common = (_spelled(words.filter(F.col("n") >= max(2.0, COMMON_SHARE * tokens)), tree)
+              .select("word", "n", share.alias("share")).toArrow())
+    # A word without a place reads the last entry: no occurrences.
+    shared = spark.sparkContext.broadcast((
+        {w: k for k, w in enumerate(common["word"].to_pylist())},
+        np.append(common["n"].to_numpy(), 0), np.append(common["share"].to_numpy(), 1.0)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, common = shared.value
-        shares = {w: (max(n - discount, 0) + freed * 10 ** tree.word(w)) / size for w, n in common.items()}
+        places, times, shares = shared.value
+        spell = lru_cache(REMEMBERED)(tree.value.word)
         for batch in batches:
             sums, rare, recent, sizes = [], [], [], []
             for text in batch.column("text").to_pylist():
@@ -216,9 +234,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                     had[word] = n + 1
                 part = np.array(before) / np.maximum(np.arange(len(found)), 1)
                 part[0] = -1                          # nothing comes before the first word
-                counts = np.array([common.get(w, 0) for w in found])
-                known = counts > 0
-                share = np.array([shares.get(w, 1.0) for w in found])
+                place = np.array([places.get(w, -1) for w in found])
+                known = place >= 0
+                counts, share = times[place], shares[place]
                 mixed = np.where(part < 0, share, (1 - RECENT) * share + RECENT * part)
                 sums.append((len(found), known.sum(), np.log10(counts + 1).sum(), np.log10(mixed[known]).sum()))
                 others = np.flatnonzero(~known)
@@ -227,7 +245,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 recent.append(part[others])
             numbers = np.array(sums, dtype=float).reshape(-1, 4)
             hashes = np.array([xxhash.xxh64_intdigest(w, 42) for w in rare], np.uint64).view(np.int64)
-            chances = np.array([tree.word(w) for w in rare], np.float32)
+            chances = np.array([spell(w) for w in rare], np.float32)
             recent = np.concatenate([*recent, np.empty(0)]).astype(np.float32)
             pairs = pa.StructArray.from_arrays([pa.array(hashes), pa.array(chances), pa.array(recent)],
                                                names=["hash", "spelled", "recent"])
@@ -243,8 +261,6 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         score, "row long, doc_id long, n_tokens long, n_known long, logs double, score double, "
                "rare array<struct<hash:long,spelled:float,recent:float>>"), "scored")
     counts = words.select(F.xxhash64("word").alias("hash"), "n")
-    share = (F.greatest(F.col("n") - discount, F.lit(0.0))
-             + freed * F.pow(F.lit(10.0), F.col("spelled").cast("double"))) / size
     mixed = F.when(F.col("recent") < 0, share).otherwise((1 - RECENT) * share + RECENT * F.col("recent"))
     met = (scored.select("row", F.inline("rare")).join(counts, "hash", "left")
            .withColumn("n", F.coalesce("n", F.lit(0))).groupBy("row")
