@@ -9,8 +9,7 @@ semantics the jobs need:
 * `upsert_partitioned`: merge updates into a stored table partitioned by, for
   example, (county, source_info_date). Only partitions that the updates touch
   are read, merged and rewritten (dynamic partition overwrite), after a
-  reliable checkpoint cuts the plan's dependence on the files being replaced;
-  partitions that hold no rows yet are simply written, once.
+  reliable checkpoint cuts the plan's dependence on the files being replaced.
   Re-running the same updates gives the same table, so retried tasks, jobs or
   stream batches never duplicate rows.
 """
@@ -71,47 +70,21 @@ def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-# Touched partitions an upsert lists on the driver to test for a fresh load;
-# beyond this many it simply merges.
-MAX_LISTED_PARTITIONS = 10_000
-
-
-def _partition_filter(values: list, partition_cols: list[str]):
-    cond = None
-    for row in values:
-        term = None
-        for c in partition_cols:
-            v = row[c]
-            t = F.col(c).isNull() if v is None else (F.col(c) == F.lit(v))
-            term = t if term is None else term & t
-        cond = term if cond is None else cond | term
-    return cond
-
-
 def upsert_partitioned(spark: SparkSession, path: str, updates: DataFrame, key: list[str],
                        partition_cols: list[str]) -> None:
     """Merge `updates` into the table at `path`, rewriting only touched partitions.
 
     The partition columns must be part of the key, so a key lives in exactly
-    one partition. When none of the touched partitions holds rows yet (a new
-    snapshot, say), the updates are written once with no merge; otherwise the
-    touched partitions are read, merged, checkpointed and rewritten.
+    one partition. `updates` is computed once; the touched partitions are read,
+    merged, checkpointed and rewritten, however many there are.
     """
     cols = updates.columns
     writer_opts = {"partitionOverwriteMode": "dynamic"}
     if not path_exists(spark, path):
         updates.write.mode("overwrite").options(**writer_opts).partitionBy(*partition_cols).parquet(path)
         return
+    updates = updates.checkpoint(eager=True)
     existing = read_stored(spark, path, updates.schema).select(*cols)
-    touched = updates.select(*partition_cols).distinct()
-    listed = touched.limit(MAX_LISTED_PARTITIONS + 1).collect()
-    if not listed:
-        return
-    if len(listed) <= MAX_LISTED_PARTITIONS:
-        if existing.filter(_partition_filter(listed, partition_cols)).limit(1).count() == 0:
-            updates.write.mode("overwrite").options(**writer_opts).partitionBy(*partition_cols).parquet(path)
-            return
-    kept = (existing.join(touched, partition_cols, "left_semi")
-            .join(updates.select(*key), key, "left_anti"))
-    merged = kept.unionByName(updates).checkpoint(eager=True)
-    merged.write.mode("overwrite").options(**writer_opts).partitionBy(*partition_cols).parquet(path)
+    kept = (existing.join(updates.select(*partition_cols).distinct(), partition_cols, "left_semi")
+            .join(updates.select(*key), key, "left_anti").select(*cols).checkpoint(eager=True))
+    kept.unionByName(updates).write.mode("overwrite").options(**writer_opts).partitionBy(*partition_cols).parquet(path)

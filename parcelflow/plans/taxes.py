@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from parcelflow.functions.documents import CURRENT_BILL_MARKERS, DELINQUENT_BILL_MARKERS, html_amount, json_amount
 from parcelflow.functions.documents import CURRENT_BILL_PATH, DELINQUENT_BILL_PATH
 from parcelflow.operators import history as H
-from parcelflow.operators.export import export_csv, stringify_arrays
+from parcelflow.operators.export import export_csv, read_exported_csv, stringify_arrays
 from parcelflow.operators import taxes as T
 from parcelflow.operators.fetch_log import TAX_BILL_HTML, dedupe_fetch_log
 from parcelflow.plans.inputs import roll_info, web_fetches
@@ -135,4 +135,4 @@ def export_parcel_features(spark: SparkSession, tables_dir: str, path: str | Non
     target = path or os.path.join(work_dir(spark, "export"), "roll_info_agg_csv")
     features = build_parcel_features(spark, tables_dir)
     export_csv(features, target)
-    return spark.read.schema(stringify_arrays(features).schema).option("header", "false").csv(target)
+    return read_exported_csv(spark, target, stringify_arrays(features).schema)

@@ -150,6 +150,15 @@ def test_export_renders_arrays_and_reads_back(spark, tmp_path):
     assert cast["p1"] == "[A, B, C]"
 
 
+def test_exported_text_keeps_its_line_breaks(spark, tmp_path):
+    from parcelflow.operators.export import export_csv, read_exported_csv
+    rows = [("p1", "ELM ST\nUNIT 2"), ("p2", "OAK ST\r\nREAR"), ("p3", 'THE "OLD" MILL, EAST'), ("p4", None)]
+    df = spark.createDataFrame(rows, "parcel_id string, address string")
+    path = str(tmp_path / "out")
+    export_csv(df, path)
+    assert sorted(map(tuple, read_exported_csv(spark, path, df.schema).collect())) == rows
+
+
 def test_conform_types_and_sets_aside_null_keys(spark):
     from pyspark.sql import types as T
 
