@@ -1,14 +1,14 @@
-"""A probabilistic suffix tree over the letters of words, learned from a corpus, that scores texts."""
+"""A probabilistic suffix tree over the words of a corpus that scores texts; a tree over letters spells rare words."""
 
 from __future__ import annotations
 
 import math
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,8 +18,10 @@ from parcelflow.llm.storage import stored, whole_text
 DEPTH = 6
 LEAST_SHARE = 1e-5
 COMMON_SHARE = 2e-6
-# Share of a word's probability that comes from its part in the text so far.
-RECENT = 0.2
+# Words before a word that its probability may depend on, and how often a run of words must occur to count.
+WORDS_BEFORE = 2
+LEAST_RUNS = 2
+SIEVE_BITS = 26
 COUNTED_AT_ONCE = 400_000
 REMEMBERED = 300_000
 # Around the letters of a word; neither is a letter, as words hold no white space.
@@ -28,11 +30,34 @@ _LETTERS = 0x110000
 END_OF_TEXT = b""
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """Words between ASCII white space, A-Z lower-cased, then the end of the text."""
-    words = (text or "").encode().lower().split()
-    words.append(END_OF_TEXT)
-    return words
+def _words(texts: pa.Array) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+    """Words between ASCII white space, A-Z lower-cased, each text's end being a word.
+
+    Returns the place of each word in the list of different words, that list, and
+    where in the first each text starts.
+    """
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.large_string()).fill_null("")))
+    none, space = (pa.scalar(x, pa.large_string()) for x in ("", " "))
+    ended = pc.if_else(pc.equal(trimmed, none), none, pc.binary_join_element_wise(trimmed, none, space))
+    lists = pc.ascii_split_whitespace(ended)
+    coded = lists.flatten().dictionary_encode()
+    starts = np.r_[0, np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))].astype(np.int64)
+    return coded.indices.to_numpy(), coded.dictionary.cast(pa.large_binary()).to_pylist(), starts
+
+
+def _hashes(words: list[bytes]) -> np.ndarray:
+    """What Spark's xxhash64 gives for each word."""
+    return np.array([xxhash.xxh64_intdigest(w, 42) for w in words], np.uint64)
+
+
+def _runs(hashes: np.ndarray, starts: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length up to the longest: a key of the run of words that ends at each place, and whether its text has room."""
+    room = np.arange(hashes.size) - np.repeat(starts[:-1], np.diff(starts))
+    keys = hashes
+    for length in range(1, longest + 1):
+        yield keys.view(np.int64), room >= length - 1
+        before = np.r_[np.zeros(1, np.uint64), keys[:-1]]
+        keys = hashes ^ ((before << np.uint64(13)) | (before >> np.uint64(51)))
 
 
 def _flushed(totals: Counter, names: list[str], types: list, split) -> pa.RecordBatch:
@@ -46,11 +71,11 @@ def count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: Counter = Counter()
         for batch in batches:
-            for text in batch.column("text").to_pylist():
-                totals.update(words_of(text))
-                if len(totals) >= COUNTED_AT_ONCE:
-                    yield _flushed(totals, ["word"], [pa.binary()], lambda w: (w,))
-                    totals.clear()
+            places, kinds, _ = _words(batch.column("text"))
+            totals.update(dict(zip(kinds, np.bincount(places, minlength=len(kinds)).tolist())))
+            if len(totals) >= COUNTED_AT_ONCE:
+                yield _flushed(totals, ["word"], [pa.binary()], lambda w: (w,))
+                totals.clear()
         yield _flushed(totals, ["word"], [pa.binary()], lambda w: (w,))
 
     return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -186,17 +211,94 @@ def _spelled(words: DataFrame, tree) -> DataFrame:
     return words.select("word", "n").mapInArrow(spell, "word binary, n long, spelled double")
 
 
+def _sieve(keys: DataFrame):
+    """A broadcast bitmap of fixed size that lets all `hash` values of a table through, and few others."""
+    low = F.col("hash").bitwiseAND(F.lit((1 << SIEVE_BITS) - 1))
+    found = (keys.groupBy(F.shiftright(low, 6).alias("place"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(hash & 63 as int)))").alias("bits")).toArrow())
+    bits = np.zeros(1 << (SIEVE_BITS - 6), np.int64)
+    bits[found["place"].to_numpy()] = found["bits"].to_numpy()
+    return keys.sparkSession.sparkContext.broadcast(bits)
+
+
+def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return (bits[(keys & ((1 << SIEVE_BITS) - 1)) >> 6] >> (keys & 63)) & 1 == 1
+
+
+def _count_runs(texts: DataFrame, length: int, shorter: DataFrame) -> DataFrame:
+    """(hash, context, rest, n) of runs of `length` words that occur LEAST_RUNS times.
+
+    `context` is the run without its last word, `rest` the run without its first;
+    both are in `shorter`, as they occur at least as often.
+    """
+    sieve = _sieve(shorter)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, kinds, starts = _words(batch.column("text"))
+            (less, _), (keys, room) = list(_runs(_hashes(kinds)[places], starts, length))[-2:]
+            known = _passes(sieve.value, less)
+            at = np.flatnonzero(room & known & np.r_[False, known[:-1]])
+            found, first, n = np.unique(keys[at], return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (found, less[at[first] - 1], less[at[first]], n)],
+                                             names=["hash", "context", "rest", "n"])
+
+    return (texts.select("text").mapInArrow(count, "hash long, context long, rest long, n long")
+            .groupBy("hash", "context", "rest").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_RUNS))
+
+
+def learn_runs(texts: DataFrame, words: DataFrame, before: int = WORDS_BEFORE) -> DataFrame:
+    """The suffix tree over words, as (hash, n, value) of runs of words.
+
+    `words` has the `hash`, `n` and `chance` of each word that occurs LEAST_RUNS times.
+    A context gives each word that followed it more than once its count less one,
+    and leaves the rest to the context without its first word. It has a node if it
+    foretells its own next words, each left out in turn, better than that shorter
+    context does; nothing in this depends on the corpus' size.
+
+    The log10 probability of a text is that of its words by themselves plus the
+    values of all runs in it: a context's value is what it leaves to the shorter
+    one, a longer run's value is what its last word gains over that.
+    """
+    known, parts = words, []
+    for length in range(2, before + 2):
+        lower = known.select(F.col("hash").alias("rest"), F.col("chance").alias("lower"))
+        totals = known.select(F.col("hash").alias("context"), F.col("n").alias("total"))
+        seen = stored(_count_runs(texts, length, known).join(lower, "rest").join(totals, "context"), "runs")
+        sums = seen.groupBy("context").agg((F.first("total") - F.sum(F.col("n") - 1)).alias("kinds"),
+                                           (F.first("total") - F.sum("n")).alias("single"))
+        left_out = (F.col("n") - 2 + F.col("kinds") * F.col("lower")) / (F.col("total") - 1) / F.col("lower")
+        alone = F.when(F.col("single") > 0, F.col("single") * F.log10((F.col("kinds") - 1) / (F.col("total") - 1)))
+        nodes = stored(
+            seen.join(sums, "context").groupBy("context", "total", "kinds", "single")
+            .agg(F.sum(F.col("n") * F.log10(left_out)).alias("gain"))
+            .filter(F.col("gain") + F.coalesce(alone, F.lit(0.0)) > 1e-9)
+            .select("context", "total", "kinds", F.log10(F.col("kinds") / F.col("total")).alias("left")), "nodes")
+        chance = (F.col("n") - 1 + F.col("kinds") * F.col("lower")) / F.col("total")
+        runs = stored(seen.join(nodes.drop("total"), "context", "left").select(
+            "hash", "n", F.coalesce(chance, "lower").alias("chance"),
+            (F.log10(chance / F.col("lower")) - F.col("left")).alias("value")), "runs")
+        parts += [runs.filter("value is not null").select("hash", "n", "value"),
+                  nodes.select(F.col("context").alias("hash"), F.col("total").alias("n"), F.col("left").alias("value"))]
+        known = runs.select("hash", "n", "chance")
+    values = parts[0]
+    for part in parts[1:]:
+        values = values.unionByName(part)
+    return stored(values.groupBy("hash").agg(F.max("n").alias("n"), F.sum("value").alias("value")), "values")
+
+
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Score each document by a suffix tree and by word frequencies, both learned from `training`.
+    """Score each document by a suffix tree over words, learned from `training`.
 
     Returns doc_id, n_tokens, n_known (tokens that occur in training), train_tokens,
     base_score (add-one word frequencies) and score (the model), both log10
-    probabilities of the whole text, lower-cased, with its end. The model takes a
-    discount off every word's count and gives what that frees to all words as the
-    suffix tree spells them; RECENT of the probability goes by the words that the text
-    has had so far. Counts of words with
-    COMMON_SHARE of all tokens or more, at most 1 / COMMON_SHARE words, go to every
-    task; occurrences of all other words meet their counts in a join.
+    probabilities of the whole text, lower-cased, with its end. Each word is scored
+    from the longest run of words before it that has a node in the tree, see
+    `learn_runs`. Under the tree lie word frequencies: a discount comes off every
+    word's count, and what that frees goes to all words as a tree over letters
+    spells them. Words and runs with COMMON_SHARE of all tokens or more, at most
+    1 / COMMON_SHARE of each length, go to every task; all others meet their values
+    in a join.
 
     NULL reads as the empty text, which is one token; repeated rows are scored
     each; an empty training table gives every text a finite score.
@@ -212,64 +314,72 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     tree = spark.sparkContext.broadcast(learn_suffix_tree(words))
     share = (F.greatest(F.col("n") - discount, F.lit(0.0))
              + freed * F.pow(F.lit(10.0), F.col("spelled").cast("double"))) / size
-    common = (_spelled(words.filter(F.col("n") >= max(2.0, COMMON_SHARE * tokens)), tree)
-              .select("word", "n", share.alias("share")).toArrow())
-    # A word without a place reads the last entry: no occurrences.
+    repeated = stored(_spelled(words.filter(F.col("n") >= LEAST_RUNS), tree)
+                      .select("word", F.xxhash64("word").alias("hash"), "n", share.alias("chance")), "repeated")
+    values = learn_runs(training, repeated.drop("word"))
+    often = F.col("n") >= max(2.0, COMMON_SHARE * tokens)
+    common = repeated.filter(often).select("word", "n", "chance").toArrow()
+    runs = values.filter(often).select("hash", "value").orderBy("hash").toArrow()
+    others = values.filter(~often).select("hash", "value")
+    sieve = _sieve(others)
+    # A word or run without a place reads the last entry, which adds nothing.
     shared = spark.sparkContext.broadcast((
         {w: k for k, w in enumerate(common["word"].to_pylist())},
-        np.append(common["n"].to_numpy(), 0), np.append(common["share"].to_numpy(), 1.0)))
+        np.append(common["n"].to_numpy(), 0), np.append(common["chance"].to_numpy(), 1.0),
+        runs["hash"].to_numpy(), np.append(runs["value"].to_numpy(), 0.0)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, times, shares = shared.value
-        spell = lru_cache(REMEMBERED)(tree.value.word)
+        places, times, shares, run_keys, run_values = shared.value
         for batch in batches:
-            sums, rare, recent, sizes = [], [], [], []
-            for text in batch.column("text").to_pylist():
-                found = words_of(text)
-                had: dict[bytes, int] = {}
-                before = []
-                for word in found:
-                    n = had.get(word, 0)
-                    before.append(n)
-                    had[word] = n + 1
-                part = np.array(before) / np.maximum(np.arange(len(found)), 1)
-                part[0] = -1                          # nothing comes before the first word
-                place = np.array([places.get(w, -1) for w in found])
-                known = place >= 0
-                counts, share = times[place], shares[place]
-                mixed = np.where(part < 0, share, (1 - RECENT) * share + RECENT * part)
-                sums.append((len(found), known.sum(), np.log10(counts + 1).sum(), np.log10(mixed[known]).sum()))
-                others = np.flatnonzero(~known)
-                sizes.append(others.size)
-                rare += [found[k] for k in others]
-                recent.append(part[others])
-            numbers = np.array(sums, dtype=float).reshape(-1, 4)
-            hashes = np.array([xxhash.xxh64_intdigest(w, 42) for w in rare], np.uint64).view(np.int64)
-            chances = np.array([spell(w) for w in rare], np.float32)
-            recent = np.concatenate([*recent, np.empty(0)]).astype(np.float32)
-            pairs = pa.StructArray.from_arrays([pa.array(hashes), pa.array(chances), pa.array(recent)],
-                                               names=["hash", "spelled", "recent"])
+            at, found, starts = _words(batch.column("text"))
+            hashes = _hashes(found)
+            place = np.array([places.get(w, -1) for w in found], np.int64)
+            spelled = np.array([tree.value.word(w) if k < 0 else 0.0 for w, k in zip(found, place)], np.float32)
+            known = (place >= 0)[at]
+            sums = np.log10(shares[place])[at]
+            text = np.repeat(np.arange(batch.num_rows), np.diff(starts))
+            keys, owners = [], []
+            for key, room in _runs(hashes[at], starts, WORDS_BEFORE + 1):
+                spot = np.searchsorted(run_keys, key)
+                hit = room & (np.append(run_keys, 0)[spot] == key) & (spot < run_keys.size)
+                sums += run_values[np.where(hit, spot, -1)]
+                more = np.flatnonzero(room & ~hit & _passes(sieve.value, key))
+                keys.append(key[more])
+                owners.append(text[more])
+            keys, owners = np.concatenate(keys), np.concatenate(owners)
+            rare = np.flatnonzero(~known)
+            pairs = pa.StructArray.from_arrays([pa.array(hashes.view(np.int64)[at[rare]]), pa.array(spelled[at[rare]])],
+                                               names=["hash", "spelled"])
+
+            def lists(of: np.ndarray, items: pa.Array) -> pa.Array:
+                ends = np.cumsum(np.bincount(of, minlength=batch.num_rows))
+                return pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), items)
+
+            def total(of: np.ndarray) -> pa.Array:
+                return pa.array(np.bincount(text, of, batch.num_rows))
+
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("doc_id"), pa.array(numbers[:, 0].astype(np.int64)),
-                 pa.array(numbers[:, 1].astype(np.int64)), pa.array(numbers[:, 2]), pa.array(numbers[:, 3]),
-                 pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pairs)],
-                names=["row", "doc_id", "n_tokens", "n_known", "logs", "score", "rare"])
+                [batch.column("row"), batch.column("doc_id"), pa.array(np.diff(starts)), total(known).cast(pa.int64()),
+                 total(np.log10(times[place] + 1)[at]), total(sums), lists(text[rare], pairs),
+                 lists(owners, pa.array(keys[np.argsort(owners, kind="stable")]))],
+                names=["row", "doc_id", "n_tokens", "n_known", "logs", "score", "rare", "runs"])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"),
                        whole_text().alias("text"))
     scored = stored(rows.mapInArrow(
         score, "row long, doc_id long, n_tokens long, n_known long, logs double, score double, "
-               "rare array<struct<hash:long,spelled:float,recent:float>>"), "scored")
+               "rare array<struct<hash:long,spelled:float>>, runs array<long>"), "scored")
     counts = words.select(F.xxhash64("word").alias("hash"), "n")
-    mixed = F.when(F.col("recent") < 0, share).otherwise((1 - RECENT) * share + RECENT * F.col("recent"))
     met = (scored.select("row", F.inline("rare")).join(counts, "hash", "left")
            .withColumn("n", F.coalesce("n", F.lit(0))).groupBy("row")
            .agg(F.count(F.when(F.col("n") > 0, 1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"),
-                F.sum(F.log10(mixed)).alias("more_score")))
+                F.sum(F.log10(share)).alias("more_score")))
+    after = (scored.select("row", F.explode("runs").alias("hash")).join(others, "hash").groupBy("row")
+             .agg(F.sum("value").alias("run_score")))
     none = F.lit(0)
-    return scored.join(met, "row", "left").select(
+    return scored.join(met, "row", "left").join(after, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", none)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("more_logs", none) - F.col("n_tokens") * math.log10(tokens + kinds + 1))
         .alias("base_score"),
-        (F.col("score") + F.coalesce("more_score", none)).alias("score"))
+        (F.col("score") + F.coalesce("more_score", none) + F.coalesce("run_score", none)).alias("score"))

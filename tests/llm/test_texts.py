@@ -131,6 +131,19 @@ def test_language_model_counts_and_beats_word_frequencies(spark):
     assert all(math.isfinite(r["score"]) for r in suffix_model.score_texts(docs, training.limit(0)).collect())
 
 
+def test_words_depend_on_the_words_before_at_every_corpus_size(spark):
+    r = random.Random(5)
+    order = [f"w{k}" for k in range(60)]
+    fluent = [" ".join(order[(s + k) % 60] for k in range(30)) for s in range(60)]
+    other = [" ".join(f"v{r.randrange(3000)}" for _ in range(300)) for _ in range(1500)]
+    shuffled = " ".join(r.sample(fluent[7].split(), 30))
+    docs = spark.createDataFrame([(0, fluent[7]), (1, shuffled)], "doc_id long, text string")
+    for texts in (fluent, fluent + other):
+        score = {x["doc_id"]: x["score"] for x in suffix_model.score_texts(
+            docs, spark.createDataFrame([(t,) for t in texts], "text string")).collect()}
+        assert score[0] > score[1] + 25
+
+
 def test_next_letters_share_one():
     counts = {"": {"a": 50, "b": 50}, "a": {"b": 49, "a": 1}, "b": {"a": 50}}
     tree = suffix_model.SuffixTree(counts, 10, 100)
