@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PAGES_TOGETHER = 32
+from parcelflow.llm.storage import stored
+
+# So many pages of a host must share a text before it can be template.
+LEAST_PAGES = 3
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
@@ -112,93 +117,59 @@ def text_of(node: Node, keep=lambda n: not n.apart) -> str:
     return " ".join("".join(_texts(node, keep)).split())
 
 
-class Slot:
-    """A container of the page, or a run of neighbouring blocks of one kind, with the text it holds itself."""
-
-    __slots__ = ("kind", "nodes", "below", "text")
-
-    def __init__(self, kind: tuple[str, str], nodes: list[Node], below: list[Slot], text: str):
-        self.kind, self.nodes, self.below, self.text = kind, nodes, below, text
-
-
-def outline(root: Node, depth: int = 12) -> Slot:
-    """The tree without inline elements; blocks that repeat side by side, like paragraphs, are one slot."""
-    below: list[Slot] = []
-    for item in root.items:
-        if isinstance(item, str) or item.tag in INLINE or item.apart:
-            continue
-        inner = any(isinstance(x, Node) and x.tag not in INLINE and x.tag not in VOID for x in item.items)
-        kind = (item.tag, item.name)
-        if inner and depth:
-            below.append(outline(item, depth - 1))
-        elif below and below[-1].kind == kind and not below[-1].below:
-            below[-1].nodes.append(item)
-        else:
-            below.append(Slot(kind, [item], [], ""))
-    for slot in below:
-        if not slot.below:
-            slot.text = " ".join(map(text_of, slot.nodes))
-    return Slot((root.tag, root.name), [root], below, "")
-
-
-def align(a: Slot, b: Slot) -> tuple[int, list[tuple[Slot, Slot]]]:
-    """Simple tree matching: the most slot pairs that keep order and ancestry, roots of one kind."""
-    if a.kind != b.kind:
-        return 0, []
-    m, n = len(a.below), len(b.below)
-    best = [[(0, None)] * (n + 1) for _ in range(m + 1)]
-    for i in range(1, m + 1):
-        for j in range(1, n + 1):
-            score, pairs = align(a.below[i - 1], b.below[j - 1])
-            best[i][j] = max((best[i - 1][j][0], "up"), (best[i][j - 1][0], "left"),
-                             (best[i - 1][j - 1][0] + score, pairs or "left"), key=lambda x: x[0])
-    found, i, j = [(a, b)], m, n
-    while i and j:
-        step = best[i][j][1]
-        if step == "up":
-            i -= 1
-        elif step == "left":
-            j -= 1
-        else:
-            found += step or []
-            i, j = i - 1, j - 1
-    return 1 + best[m][n][0], found
-
-
-def main_texts(pages: list[str]) -> list[str]:
-    """The article text of each of some pages of one host.
-
-    Each page's outline is aligned with the first page's. A slot whose text is the
-    same on every page is template, if other slots show that the pages differ;
-    varying slots are content. Where content lies in an article or main element,
-    that element is kept whole, whatever its paragraphs repeat.
+class Block:
+    """The text that a block element holds itself: keys of its place and of the text there, and where its pieces lie."""
+
+    __slots__ = ("path", "pieces", "inside", "key", "size")
+
+    def __init__(self, path: int, inside: bool):
+        self.path, self.inside, self.pieces = path, inside, []
+
+
+def _key(*parts) -> int:
+    """A key of 63 bits that is the same in every process."""
+    return xxhash.xxh64_intdigest("\n".join(map(str, parts)).encode("utf-8", "replace")) >> 1
+
+
+def blocks_of(tree: Node, areas: set[int]) -> list[Block]:
+    """Blocks with text; a place is the tags and names from the root. `inside` tells those below the nodes in `areas`."""
+    top = Block(0, id(tree) in areas)
+    found, left = [top], [(tree, top)]
+    while left:
+        node, block = left.pop()
+        for k, item in enumerate(node.items):
+            if isinstance(item, str):
+                block.pieces.append((node, k))
+            elif not item.apart and item.tag in INLINE:
+                left.append((item, block))
+            elif not item.apart:
+                inside = id(item) in areas or block.inside and not (item.tag == "header" and id(tree) in areas)
+                found.append(Block(_key(block.path, item.tag, item.name), inside))
+                left.append((item, found[-1]))
+    for block in found:
+        text = " ".join("".join(node.items[k] for node, k in block.pieces).split())
+        block.size, block.key = len(text), _key(block.path, text)
+    return [b for b in found if b.size]
+
+
+def main_text(html: str, template: set[int]) -> str:
+    """The article text of a page, without the blocks whose keys are in its host's template.
+
+    Article and main elements tell where to look; without them it is the whole
+    page but its header. If nearly all text there is template, the page is one of
+    many copies of an article, and keeps it whole.
     """
-    trees = [parse(html) for html in pages]
-    outlines = [outline(tree) for tree in trees]
-    texts: dict[int, set] = {}
-    pairs = []
-    for page in outlines:
-        found = align(outlines[0], page)[1]
-        pairs.append(found)
-        for slot, other in found:
-            if other.text:
-                texts.setdefault(id(slot), set()).add(other.text)
-    aligned: dict[int, int] = {}
-    for found in pairs:
-        for slot, other in found:
-            if other.text:
-                aligned[id(slot)] = aligned.get(id(slot), 0) + 1
-    varied = sum(len(t) > 1 for t in texts.values())
-    constant = {k for k, t in texts.items() if varied and len(t) == 1 and aligned[k] >= 3}
-    out = []
-    for tree, found in zip(trees, pairs):
-        articles = list(_topmost(tree))
-        if articles:
-            out.append(" ".join(filter(None, map(text_of, articles))))
-            continue
-        template = {id(n) for slot, other in found if id(slot) in constant for n in other.nodes}
-        out.append(text_of(tree, lambda n: not n.apart and n.tag != "header" and id(n) not in template))
-    return out
+    tree = parse(html)
+    articles = list(_topmost(tree))
+    blocks = [b for b in blocks_of(tree, set(map(id, articles or [tree]))) if b.inside]
+    if 10 * sum(b.size for b in blocks if b.key not in template) >= sum(b.size for b in blocks):
+        for block in blocks:
+            if block.key in template:
+                for node, k in block.pieces:
+                    node.items[k] = " "
+    if articles:
+        return " ".join(filter(None, map(text_of, articles)))
+    return text_of(tree, lambda n: not n.apart and n.tag != "header")
 
 
 def _topmost(tree: Node) -> Iterator[Node]:
@@ -224,32 +195,47 @@ def _topmost_below(node: Node) -> list[Node]:
     return found
 
 
+def host_templates(rows: DataFrame) -> DataFrame:
+    """(host, template): keys of texts that most pages of a host with text in the same place have there.
+
+    All pages of a host count, however the table is split; LEAST_PAGES of them must share a text.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            totals: Counter = Counter()
+            for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
+                blocks = blocks_of(parse(html), set())
+                totals.update({(host, b.path, b.key) for b in blocks} | {(host, b.path, -1) for b in blocks})
+            columns = list(zip(*totals)) or [(), (), ()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int64()),
+                 pa.array(totals.values(), pa.int64())], names=["host", "path", "key", "n"])
+
+    counts = stored(rows.select("host", "html").mapInArrow(count, "host string, path long, key long, n long")
+                    .groupBy("host", "path", "key").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_PAGES), "blocks")
+    places = counts.filter("key = -1").select("host", "path", F.col("n").alias("pages"))
+    shared = counts.filter("key <> -1").join(places, ["host", "path"]).filter(2 * F.col("n") > F.col("pages"))
+    return stored(shared.groupBy("host").agg(F.collect_list("key").alias("template")), "templates")
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) with each page's article text.
 
-    Pages are sorted by host and dealt out by ranges, so that a host with a third
-    of all pages spreads over many tasks; up to PAGES_TOGETHER pages of one host
-    that lie together are aligned. A page alone on its host is read by its
-    elements' names. NULL and empty pages give the empty text; a NULL url is a
-    host of its own; repeated rows each give their text.
+    What most pages of a host repeat in the same place is its template and goes,
+    also inside article and main elements. A host with few pages is read by its
+    elements' names. NULL and empty pages give the empty text; pages with a NULL
+    url count as one host; repeated rows each give their text.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"),
-                        F.xxhash64("page_id").alias("_spread"))
-    sorted_rows = rows.repartitionByRange("host", "_spread").sortWithinPartitions("host", "_spread")
+    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, html = batch.column("host").to_pylist(), batch.column("html").to_pylist()
-            texts: list[str] = []
-            while len(texts) < len(hosts):
-                first = len(texts)
-                stop = first + 1
-                while stop < min(len(hosts), first + PAGES_TOGETHER) and hosts[stop] == hosts[first]:
-                    stop += 1
-                texts += main_texts(html[first:stop])
+            templates = batch.column("template").to_pylist()
+            texts = [main_text(html, set(t or ())) for html, t in zip(batch.column("html").to_pylist(), templates)]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                              names=["page_id", "url", "text"])
 
     schema = rows.select("page_id", "url", F.lit("").alias("text")).schema
-    return sorted_rows.select("page_id", "url", "html", "host").mapInArrow(run, schema)
+    return (rows.join(host_templates(rows), "host", "left").select("page_id", "url", "html", "template")
+            .mapInArrow(run, schema))

@@ -163,3 +163,21 @@ def test_pages_keep_the_article_only(spark):
         spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert got == {0: "First & foremost. Next line é", 1: "Second text", 2: "Third text", 3: "Fourth text", 8: "", 9: "",
                    10: "Top Text"}
+
+
+def _page_texts(spark, bodies):
+    pages = [(k, f"https://a.example/{k}", f"<html><body>{b}</body></html>") for k, b in enumerate(bodies)]
+    rows = extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    return [r["text"] for r in sorted(rows, key=lambda r: r["page_id"])]
+
+
+def test_every_page_of_a_host_loses_its_template(spark):
+    bodies = ["", *[f"<div class=top>Daily site</div><div class=text><p>Text number {k} of this site</div>" for k in range(34)]]
+    assert _page_texts(spark, bodies) == ["", *[f"Text number {k} of this site" for k in range(34)]]
+
+
+def test_template_inside_articles_goes_but_copies_stay(spark):
+    notice = "<div class=box>Read our <b>other</b> texts</div>"
+    bodies = [f"<article><p>Text number {k} of this site{notice}</article>" for k in range(5)]
+    assert _page_texts(spark, bodies) == [f"Text number {k} of this site" for k in range(5)]
+    assert _page_texts(spark, ["<article><p>One text<p>copied often</article>"] * 4) == ["One text copied often"] * 4
