@@ -21,6 +21,8 @@ como con del el ella en era es esta este fue ha hay las lo los más muy no para
 también una unos y ya
 """.split()
 CHAIN = 3
+# So many content words in a row are a stretch without common words, in which every word starts a chain.
+STRETCH = 8
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -32,22 +34,31 @@ def signatures(text: Column, chain: int = CHAIN) -> Column:
     """The distinct signatures of a text, as an array of ints.
 
     Wherever a content word follows an anchor, the anchor and the next `chain`
-    content words, common words between them skipped, form one signature. A text
-    without such a chain has one signature of its own; the empty text has none.
+    content words, common words between them skipped, form one signature. Lists,
+    tables and other languages have few anchors: where none stands before a content
+    word in the text, or among the STRETCH words before it, its chain counts as well.
+    A text with fewer content words than a chain has each of them as a signature, or
+    its common words if it has no others. A text without words has one signature of
+    its own; the empty text has none.
     """
+    def short(*values: Column) -> Column:
+        return F.xxhash64(*values).bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")
+
     def spots(words: Column) -> Column:
         places = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda k: ~F.get(words, k).isin(ANCHORS))
-        return _let(places, lambda content: F.when(F.size(content) < chain, F.array().cast("array<int>")).otherwise(
+        single = _let(places, lambda content: F.when(F.size(content) == 0, words).otherwise(
+            F.transform(content, lambda k: F.get(words, k))))
+        return _let(places, lambda content: F.when(F.size(content) < chain, F.transform(single, lambda w: short(w))).otherwise(
             F.transform(
                 F.filter(F.sequence(F.lit(0), F.size(content) - chain),
-                         lambda k: F.get(content, k) > F.coalesce(F.get(content, k - 1), F.lit(-1)) + 1),
-                lambda k: F.xxhash64(F.get(words, F.get(content, k) - 1),
-                                     *[F.get(words, F.get(content, k + n)) for n in range(chain)]).bitwiseAND(
-                                         F.lit(0x7FFFFFFF)).cast("int"))))
+                         lambda k: (F.get(content, k) > F.coalesce(F.get(content, k - 1), F.lit(-1)) + 1)
+                         | (F.get(content, k) == k) | (F.get(content, k) - F.get(content, k - STRETCH) == STRETCH)),
+                lambda k: short(F.get(words, F.get(content, k) - 1),
+                                *[F.get(words, F.get(content, k + n)) for n in range(chain)]))))
 
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     found = _let(words, lambda w: F.when(F.size(w) > 0, spots(w)))
-    alone = F.array(F.xxhash64(text).bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))
+    alone = F.array(short(text))
     return F.when(text == "", F.array().cast("array<int>")).otherwise(
         _let(found, lambda s: F.when(F.size(s) > 0, F.array_sort(F.array_distinct(s))).otherwise(alone)))
 

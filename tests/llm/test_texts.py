@@ -68,6 +68,17 @@ def test_edits_take_the_next_document(spark):
     assert spot_signatures.fingerprint_edits(docs.limit(0)).count() == 0
 
 
+def test_texts_without_common_words_stay_like_their_edits(spark):
+    listed = " ".join(f"item{k} {k * 7} kg" for k in range(30))
+    words = listed.split()
+    prose = "the quick fox and the lazy dog went to a small town by the wide river " * 3
+    pairs = [(listed, " ".join(words[:45]) + " " + prose), (listed, listed.replace("item9 ", "thing ")), ("red dog", "red cat"),
+             ("to be or not", "to be or"), ("!!", "!!")]
+    sets = spark.createDataFrame(pairs, "a string, b string").select(
+        spot_signatures.likeness(spot_signatures.signatures(F.col("a")), spot_signatures.signatures(F.col("b"))))
+    assert all(r[0] > 0.3 for r in sets.collect())
+
+
 def test_likeness_is_the_jaccard_similarity(spark):
     sets = spark.createDataFrame([([1, 2, 3], [2, 3, 4]), ([], []), ([1], []), ([5], [5])], "a array<int>, b array<int>")
     got = [r[0] for r in sets.select(spot_signatures.likeness(F.col("a"), F.col("b"))).collect()]
