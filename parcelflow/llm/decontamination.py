@@ -32,12 +32,12 @@ class WindowIndex:
     window would have to start, if the document has room for it there.
     """
 
-    def __init__(self, items: list[tuple[str, list[bytes]]], counts: dict[bytes, int]):
+    def __init__(self, items: list[tuple[str | None, list[bytes]]], counts: dict[bytes, int]):
         self.under: dict[bytes, list] = {}
         windows: dict[tuple, set] = {}
         for item, words in items:
             for at in range(max(1, len(words) - WINDOW_WORDS + 1) if words else 0):
-                windows.setdefault(tuple(words[at:at + WINDOW_WORDS]), set()).add(item)
+                windows.setdefault(tuple(words[at:at + WINDOW_WORDS]), set()).update([] if item is None else [item])
         for window, owners in windows.items():
             place = min(range(len(window)), key=lambda k: (counts.get(window[k], 0), window[k]))
             self.under.setdefault(window[place], []).append((place, list(window), owners))
@@ -52,13 +52,13 @@ class WindowIndex:
                     yield start, start + len(window), owners
 
 
-def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, list[bytes]]]]:
+def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[str | None, list[bytes]]]]:
     """The items in blocks of about BLOCK_WORDS words, whatever the benchmark's size; at least one block."""
     block: list = []
     size = blocks = 0
     for row in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
         words = words_of(row["text"])
-        if words and row["item_id"] is not None:
+        if words:
             block.append((row["item_id"], words))
             size += len(words)
         if size >= BLOCK_WORDS:
@@ -91,7 +91,8 @@ def mark_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     window. Words are ordered by their number over all documents, and a window is
     looked up under its rarest word. The benchmark goes to the executors in
     blocks of bounded size, one pass over the documents for each block. NULL and
-    empty texts have no words; items without words or id match nothing; other
+    empty texts have no words; items without words match nothing, and items
+    without an id are found but not named in `hit_items`; other
     columns of `docs` are kept, those named like the new ones are replaced.
     """
     new = ["n_words", "hit_spans", "hit_items"]

@@ -103,6 +103,13 @@ def test_bytes_of_repeated_strings_go(spark):
     assert remove_repeated_passages(docs.limit(0), length).count() == 0
 
 
+def test_passages_of_items_without_id_count(spark):
+    passage = " ".join(f"w{k}" for k in range(14))
+    bench = spark.createDataFrame([(None, passage), ("a", passage[:-4])], "item_id string, text string")
+    docs = spark.createDataFrame([(1, f"x {passage} y")], "doc_id long, text string")
+    assert tuple(mark_benchmark_passages(docs, bench).select(n_hit(), "hit_items").first()) == (14, ["a"])
+
+
 def test_benchmark_windows_equal_brute_force(spark):
     r = random.Random(7)
     items = [("b1", _prose(r, 40)), ("b2", "Short ITEM!"), ("b3", None), ("b4", "?!"), ("b5", "w1 " * 20), (None, "w2 w3"),
