@@ -22,7 +22,7 @@ STRICT = {
 # Cheap signs without which a text has no match.
 SIGNS = {
     "email": lambda t: t.contains("@"),
-    "ip": lambda t: t.rlike(r"[0-9]\.[0-9]{1,3}\.[0-9]"),
+    "ip": lambda t: t.rlike(r"[0-9]\.[0-9]+\.[0-9]"),
     "card": lambda t: t.rlike(r"[0-9](?:[\x20-]?[0-9]){13}"),
     "phone": lambda t: t.contains("+"),
 }

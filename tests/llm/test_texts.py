@@ -47,6 +47,11 @@ def test_strict_patterns_equal_python(spark):
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_address_parts_may_have_leading_zeros(spark):
+    docs = spark.createDataFrame([(1, "host 1.0001.0002.3 up")], "doc_id long, text string")   # made up
+    assert [s["start"] for s in personal_data.find_personal_data(docs).first()["personal_data"] if s["strict"]] == [5]
+
+
 def test_masked_text_names_the_kind(spark):
     docs = spark.createDataFrame([(1, "mail ann@mail.example.org now")], "doc_id long, text string")   # made up
     found = personal_data.find_personal_data(docs)
