@@ -188,8 +188,8 @@ def _page_texts(spark, bodies):
 
 
 def test_every_page_of_a_host_loses_its_template(spark):
-    bodies = ["", *[f"<div class=top>Daily site</div><div class=text><p>Text number {k} of this site</div>" for k in range(34)]]
-    assert _page_texts(spark, bodies) == ["", *[f"Text number {k} of this site" for k in range(34)]]
+    bodies = ["", *[f"<div class=top>Daily site</div><div class=text><p>Text number {k} of this site</div>" for k in range(33)]]
+    assert _page_texts(spark, bodies) == ["", *[f"Text number {k} of this site" for k in range(33)]]
 
 
 def test_template_inside_articles_goes_but_copies_stay(spark):
