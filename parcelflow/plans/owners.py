@@ -8,6 +8,7 @@ from parcelflow.operators import owners as O
 from parcelflow.operators import taxes as T
 from parcelflow.operators.history import snapshot_calendar
 from parcelflow.plans.inputs import roll_info, roll_key_rows, web_fetches
+from parcelflow.session import reliable_checkpoint
 
 
 def build_owner_portfolios(spark: SparkSession, tables_dir: str) -> DataFrame:
