@@ -62,28 +62,52 @@ def html_amount(body: Column, markers: tuple[str, str]) -> Column:
     return F.nullif(amount, F.lit(0).cast(BILL_TYPE))
 
 
+# Standard JSON only.
+_STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
+
+def _last_member(document: Column, path: str) -> Column:
+    """Text at `path`, the last of repeated keys counting."""
+    value = document
+    for name, index in re.findall(r"\.(\w+)|\[(\d+)\]", path):
+        if name:
+            members = F.from_json(value, "map<string,string>", _STRICT_JSON)
+            place = F.array_size(F.map_keys(members)) - F.array_position(F.reverse(F.map_keys(members)), name)
+            value = F.get(F.map_values(members), place.cast("int"))
+        else:
+            value = F.get(F.from_json(value, "array<string>", _STRICT_JSON), F.lit(int(index)))
+    return value
+
+
+def json_text(document: Column, path: str) -> Column:
+    """Text of the value at `path` of a JSON document; where keys repeat, the last one counts."""
+    parsed = F.try_parse_json(document)
+    return F.when(parsed.isNotNull(), F.try_variant_get(parsed, path, "string")).otherwise(_last_member(document, path))
+
+
 def json_amount(document: Column, path: str) -> Column:
     """Amount at `path` of a JSON document, as a number or a plain decimal string.
 
     Numbers may have an exponent. Invalid JSON, a missing member, comma grouping
     or other text give NULL; zero stays zero.
     """
+    text = json_text(document, path)
     value = F.try_variant_get(F.try_parse_json(document), path, "variant")
-    text = F.try_variant_get(value, "$", "string")
-    number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    number = F.coalesce(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.lit(False))
     return F.when(is_json_object_text(document) & (number | text.rlike(_PLAIN_DECIMAL)), text.try_cast(BILL_TYPE))
 
 
 def is_json_object_text(document: Column) -> Column:
-    """Text that is one JSON object and nothing else but surrounding whitespace.
+    """Text that is one JSON object and nothing else but surrounding whitespace; keys may repeat.
 
     The JSON parser tolerates trailing text after a complete value. Inside an
-    array and inside an object such text is an error, whichever bracket it
-    starts with.
+    array and inside an object such text is an error or a second value.
     """
     trimmed = F.btrim(document, F.lit(UNICODE_WHITESPACE))
-    whole = [F.try_parse_json(F.concat(F.lit(a), trimmed, F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"d":', "}"))]
-    return F.coalesce(trimmed.startswith("{") & trimmed.endswith("}") & whole[0] & whole[1], F.lit(False))
+    listed = F.from_json(F.concat(F.lit("["), trimmed, F.lit("]")), "array<map<string,string>>", _STRICT_JSON)
+    nested = F.from_json(F.concat(F.lit('{"d":'), trimmed, F.lit("}")), "map<string,map<string,string>>", _STRICT_JSON)
+    return F.coalesce(trimmed.startswith("{") & trimmed.endswith("}") & (F.size(listed) == 1)
+                      & (F.size(nested) == 1), F.lit(False))
 
 
 def first_listing_url(body: Column, prefix: str = LISTING_PREFIX) -> Column:
@@ -92,18 +116,20 @@ def first_listing_url(body: Column, prefix: str = LISTING_PREFIX) -> Column:
     return F.when(~F.contains(url, F.lit("&")), url)
 
 
+def takes_detail(summary: Column) -> Column:
+    """A summary with the exact delinquent flag text that ends with a closing brace and white space."""
+    return (F.contains(summary, F.lit(DELINQUENT_FLAG_TEXT))
+            & F.rtrim(summary, F.lit(UNICODE_WHITESPACE)).endswith("}"))
+
+
 def merge_detail(summary: Column, detail: Column) -> Column:
-    """Nest `detail` under a top-level "Delinquent" key of a delinquent summary.
+    """Nest `detail` under a top-level "Delinquent" key of a summary that takes it.
 
-    Applies when the summary has the exact delinquent flag text, ends with a
-    closing brace once trailing whitespace is dropped, and a detail exists;
-    the member is inserted before that final brace and every other character
-    is kept. Otherwise the summary is returned unchanged.
+    The member is inserted before the final brace and every other character is
+    kept. Without a detail the summary is returned unchanged.
     """
-    trimmed_len = F.char_length(F.rtrim(summary, F.lit(UNICODE_WHITESPACE)))
-    ends_with_brace = F.substring(summary, trimmed_len, F.lit(1)) == "}"
-    head = F.substring(summary, F.lit(1), trimmed_len - 1)
-    tail = F.substring(summary, trimmed_len, F.char_length(summary))
+    end = F.char_length(F.rtrim(summary, F.lit(UNICODE_WHITESPACE)))
+    head = F.substring(summary, F.lit(1), end - 1)
+    tail = F.substring(summary, end, F.char_length(summary))
     merged = F.concat(head, F.lit(',"Delinquent":'), detail, tail)
-    applies = F.contains(summary, F.lit(DELINQUENT_FLAG_TEXT)) & ends_with_brace & detail.isNotNull()
-    return F.when(F.coalesce(applies, F.lit(False)), merged).otherwise(summary)
+    return F.when(F.coalesce(takes_detail(summary) & detail.isNotNull(), F.lit(False)), merged).otherwise(summary)

@@ -18,7 +18,8 @@ UNICODE_WHITESPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-_INTEGER_LETTERS = "+-0123456789"
+# ASCII control characters that are not white space; number parsing would skip them.
+_CONTROLS = "".join(map(chr, [*range(0x09), *range(0x0E, 0x1C), 0x7F]))
 
 
 def _col(c: str | Column) -> Column:
@@ -43,12 +44,11 @@ def parse_long(c: str | Column, already_clean: bool = False) -> Column:
     """Text to a long: an optional sign and ASCII digits, else NULL.
 
     `007` is 7 and `+5` is 5, while `1,000`, `12.7`, `1e3` and values beyond
-    the long range are NULL. An ANSI `try_cast` of text made of signs and digits
-    accepts exactly that form, with no regular expression per value; on its own
-    it would overlook control characters around the digits.
+    the long range are NULL. An ANSI `try_cast` accepts exactly that form but
+    for control characters around the digits, which first become letters.
     """
-    x = _col(c) if already_clean else clean(c)
-    return F.when(F.btrim(x, F.lit(_INTEGER_LETTERS)) == "", x.try_cast("long"))
+    x = F.translate(_col(c), _CONTROLS, "x" * len(_CONTROLS))
+    return (x if already_clean else clean(x)).try_cast("long")
 
 
 def split_city_state(c: str | Column) -> tuple[Column, Column]:

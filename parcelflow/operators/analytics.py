@@ -104,3 +104,23 @@ def value_quantiles_by_use_type(roll: DataFrame, accuracy: int = PERCENTILE_ACCU
     agg = cur.groupBy("county", "use_type").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return agg.select("county", "use_type", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                       F.col("q")[2].alias("p99"))
+
+
+def signal_lift(features: DataFrame, signals: list[str]) -> DataFrame:
+    """How much likelier a sale was after each signal, per county snapshot with known sales.
+
+    `features` has one row per parcel snapshot with the boolean signals and
+    `future_sale`. All signals are counted in one pass; the counts, one row per
+    county snapshot, are then turned into a row per signal, flagged or not.
+    """
+    sold = F.col("future_sale")
+    both = [F.count(F.when(F.col(s) & c, True)).alias(f"{s}_{n}") for s in signals
+            for n, c in (("flagged", F.lit(True)), ("sold", sold))]
+    counts = features.filter(sold.isNotNull()).groupBy("county", "source_info_date").agg(
+        F.count(F.lit(1)).alias("parcels"), F.count(F.when(sold, True)).alias("sold"), *both)
+    per_signal = F.explode(F.array(*[F.struct(F.lit(s).alias("signal"), F.col(f"{s}_flagged").alias("flagged"),
+                                              F.col(f"{s}_sold").alias("flagged_sold")) for s in signals]))
+    rate = F.try_divide("flagged_sold", "flagged")
+    return (counts.select("county", "source_info_date", per_signal.alias("s"), "parcels", "sold")
+            .select("county", "source_info_date", "s.signal", "parcels", "sold", "s.flagged", "s.flagged_sold")
+            .select("*", rate.alias("sale_rate"), F.try_divide(rate, F.try_divide("sold", "parcels")).alias("lift")))

@@ -19,15 +19,19 @@ import urllib.request
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelflow.functions.documents import DELINQUENT_FLAG_TEXT, failed_attempt, first_listing_url, merge_detail
 from parcelflow.operators import taxes as TX
-from parcelflow.operators.fetch_log import LISTING_HTML, SEARCH_HTML, TAX_BILL_HTML, TAX_DETAIL_JSON, TAX_SUMMARY_JSON
+from parcelflow.operators.fetch_log import (
+    LISTING_HTML, SEARCH_HTML, TAX_BILL_HTML, TAX_DETAIL_JSON, TAX_SUMMARY_JSON, dedupe_fetch_log,
+)
 from parcelflow.operators.rolls import KEY
 from parcelflow.operators.upsert import upsert_columns
+from parcelflow.session import work_dir
+from parcelflow.sources.store import TableSpec, TableStore
 
 # Default pause between two requests to the same host, per kind of site.
 HOST_DELAY_SECONDS = {"tax": 30.0, "listing": 10.0, "search": 5.0}
@@ -76,8 +80,9 @@ def fetch_pages(queue: DataFrame, fetch, now: dt.datetime, delay_seconds: float
     status, body and error (optionally its own fetched_at), or a recorded
     download log (a DataFrame shaped like `web_fetches`) to replay.
 
-    Live fetching hash-partitions the queue by URL host, so a host's requests
-    share one task, which sleeps `delay_seconds` between them. Replaying is a
+    Live fetching happens at once and stores every response; reading the result
+    again asks for nothing. The queue is hash-partitioned by URL host, so a
+    host's requests share one task, which sleeps `delay_seconds` between them. Replaying is a
     keyed join of the queue (county, parcel_id, doc_kind) to each key's latest
     recorded attempt, with no Python at all.
     """
@@ -107,7 +112,10 @@ def fetch_pages(queue: DataFrame, fetch, now: dt.datetime, delay_seconds: float
             out["status"] = out["status"].astype("Int64")
             yield out
 
-    return q.repartition(partitions, "_host").mapInPandas(run, out_schema).drop("_host")
+    # Stored before anyone reads it, so that no later step asks a site again.
+    path = work_dir(queue.sparkSession, "responses")
+    q.repartition(partitions, "_host").mapInPandas(run, out_schema).drop("_host").write.parquet(path)
+    return queue.sparkSession.read.parquet(path)
 
 
 def replay_pages(queue: DataFrame, recorded: DataFrame) -> DataFrame:
@@ -210,3 +218,71 @@ def fetch_listing_pages(listing_queue: DataFrame, listing_pages: DataFrame, fetc
     ok = _succeeded(fetch_pages(requests, fetch, now, delay_seconds))
     patch = ok.select(*KEY, "url", F.col("body").alias("html_contents"), F.col("fetched_at").alias("last_downloaded"))
     return upsert_columns(listing_pages, patch, KEY)
+
+
+ANSWERS = {"tax_answers": TableSpec((*KEY, "doc_kind", "attempt"), ("doc_kind", "attempt", "part"))}
+ANSWER_COLUMNS = [*KEY, "doc_kind", "attempt", "body", "fetched_at"]
+
+
+def recorded_answers(log: DataFrame):
+    """A fetcher that answers the n-th request for a parcel's document with the n-th attempt in a download log."""
+    w = Window.partitionBy(*KEY, "doc_kind").orderBy("fetched_at", "fetch_id")
+    numbered = dedupe_fetch_log(log).select(*KEY, "doc_kind", F.row_number().over(w).alias("attempt"), "body", "fetched_at")
+    return lambda requests: requests.join(numbered, [*KEY, "doc_kind", "attempt"], "left")
+
+
+def live_answers(fetch, now: dt.datetime, delay_seconds: float = HOST_DELAY_SECONDS["tax"]):
+    """A fetcher that calls `fetch` for each request, pausing between requests to one site."""
+    return lambda requests: fetch_pages(requests, fetch, now, delay_seconds)
+
+
+def _requests(queue: DataFrame, detail: bool, detail_endpoint: str) -> DataFrame:
+    if detail:
+        return queue.select(*KEY, F.concat(F.lit(detail_endpoint), "parcel_id").alias("url"),
+                            F.lit(None).cast("string").alias("form"), F.lit(TAX_DETAIL_JSON).alias("doc_kind"))
+    kind = F.when(F.col("county") == TX.ALAMEDA, TAX_BILL_HTML).when(F.col("county") == TX.SACRAMENTO, TAX_SUMMARY_JSON)
+    return TX.tax_requests(queue).withColumn("doc_kind", kind).filter(F.col("doc_kind").isNotNull())
+
+
+def drain_tax_queue(queue: DataFrame, ask, store: TableStore, tries: int = 3, parts: int = 1,
+                    detail_endpoint: str = DETAIL_ENDPOINT) -> DataFrame:
+    """Download the tax documents of every queued parcel; returns each parcel's document and numbers of requests.
+
+    `ask(requests)` adds `body` and `fetched_at` to requests. Failed documents
+    are asked for again, up to `tries` times. Answers are stored before they are
+    used. A restart with the same store asks only for what has no stored answer.
+    Each round is stored in `parts` steps, so that a stop loses one step at most.
+    """
+    rounds = [(detail, attempt, part) for detail in (False, True) for attempt in range(1, tries + 1)
+              for part in range(parts)]
+    for detail, attempt, part in rounds:
+        wanted = queue if not detail else _delinquent_summaries(store.read("tax_answers"))
+        wanted = wanted.filter(F.pmod(F.xxhash64("parcel_id"), F.lit(parts)) == part)
+        requests = _requests(wanted, detail, detail_endpoint)
+        if store.has("tax_answers"):
+            answers = store.read("tax_answers")
+            settled = answers.filter((F.col("attempt") >= attempt) | ~failed_attempt())
+            requests = requests.join(settled.select(*KEY, "doc_kind"), [*KEY, "doc_kind"], "left_anti")
+        answered = ask(requests.withColumn("attempt", F.lit(attempt))).select(*ANSWER_COLUMNS, F.lit(part).alias("part"))
+        store.commit(ANSWERS, upserts={"tax_answers": answered})
+    return _drained(queue, store.read("tax_answers"))
+
+
+def _delinquent_summaries(answers: DataFrame) -> DataFrame:
+    flagged = F.contains("body", F.lit(DELINQUENT_FLAG_TEXT))
+    return answers.filter((F.col("doc_kind") == TAX_SUMMARY_JSON) & ~failed_attempt() & flagged).select(*KEY)
+
+
+def _drained(queue: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each queued parcel's document, or NULL where a needed one never came."""
+    is_detail, ok = F.col("doc_kind") == TAX_DETAIL_JSON, ~failed_attempt()
+    got = answers.groupBy(*KEY).agg(
+        F.max(F.when(~is_detail & ok, F.struct("body", "fetched_at"))).alias("page"),
+        F.max(F.when(is_detail & ok, F.col("body"))).alias("detail"),
+        F.count_if(~is_detail).alias("page_requests"), F.count_if(is_detail).alias("detail_requests"))
+    body = F.col("page.body")
+    complete = (F.col("county") != TX.SACRAMENTO) | ~F.contains(body, F.lit(DELINQUENT_FLAG_TEXT)) | F.col("detail").isNotNull()
+    document = F.when(complete, F.when(F.col("county") == TX.SACRAMENTO, merge_detail(body, F.col("detail"))).otherwise(body))
+    return queue.select(*KEY).join(got, KEY, "left").select(
+        *KEY, document.alias("html_contents"), F.when(document.isNotNull(), F.col("page.fetched_at")).alias("last_downloaded"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("page_requests", "detail_requests")])

@@ -189,7 +189,8 @@ def owner_move_out(lists: dict[str, Column]) -> Column:
     return F.coalesce(prev(occ) & ~cur(occ), F.lit(False))
 
 
-def _flag_exprs(lists: dict[str, Column]) -> dict[str, Column]:
+def flag_exprs(lists: dict[str, Column]) -> dict[str, Column]:
+    """The change flags that the given history lists allow; each looks at a list's last two values."""
     out = {f"{c}_change": changed(lists[c]) for c in CHANGE_COLUMNS if c in lists}
     if {"address_city", "ma_city"} <= lists.keys():
         out["ma_different_city"] = mail_left_city(lists)
@@ -229,7 +230,7 @@ def latest_values(roll: DataFrame) -> DataFrame:
 
 def change_flags(roll: DataFrame) -> DataFrame:
     frame = features_frame(roll, CHANGE_COLUMNS)
-    exprs = _flag_exprs(_lists(frame, CHANGE_COLUMNS))
+    exprs = flag_exprs(_lists(frame, CHANGE_COLUMNS))
     return frame.select(*KEY, "source_info_date", *[exprs[f"{c}_change"].alias(f"{c}_change")
                                                     for c in CHANGE_COLUMNS])
 
@@ -268,9 +269,11 @@ FEATURE_COLUMNS = [
 ]
 
 
-def attach_tax_status(frame: DataFrame, tax_flags: DataFrame | None) -> DataFrame:
+def attach_tax_status(frame: DataFrame, tax_flags: DataFrame | None, dates: dict[str, str] | None = None) -> DataFrame:
     """Bills and delinquency flag on each county's newest snapshot rows; NULL elsewhere.
 
+    `dates` names another snapshot for some counties.
+
     `tax_flags` has (county, parcel_id, current_tax_bill, delinquent_tax_bill,
     interesting_property), one row per parcel. The history side is already
     hash-partitioned by (county, parcel_id), so only the tax side moves, and
@@ -280,7 +283,10 @@ def attach_tax_status(frame: DataFrame, tax_flags: DataFrame | None) -> DataFram
         return frame.select("*", *[F.lit(None).cast(t).alias(c) for c, t in
                                    zip(TAX_COLUMNS, ["decimal(14,2)", "decimal(14,2)", "boolean"])])
     t = tax_flags.select(F.col("county").alias("_t_county"), F.col("parcel_id").alias("_t_parcel"), *TAX_COLUMNS)
-    cond = ((frame["county"] == t["_t_county"]) & (frame["parcel_id"] == t["_t_parcel"]) & frame["is_newest"])
+    billed = frame["is_newest"]
+    for county, date in (dates or {}).items():
+        billed = F.when(frame["county"] == county, frame["source_info_date"] == date).otherwise(billed)
+    cond = (frame["county"] == t["_t_county"]) & (frame["parcel_id"] == t["_t_parcel"]) & billed
     return frame.join(t, cond, "left").drop("_t_county", "_t_parcel")
 
 
@@ -293,7 +299,7 @@ def parcel_features(roll: DataFrame, tax_flags: DataFrame | None = None, columns
     """
     frame = features_frame(roll, columns)
     lists = _lists(frame, columns)
-    derived = {**_latest_exprs(lists), **_flag_exprs(lists)}
+    derived = {**_latest_exprs(lists), **flag_exprs(lists)}
     if "last_doc_date" in columns:
         derived["future_sale"] = future_sale()
     keep_lists = [f"{c}_list" for c in FEATURE_LISTS if c in columns]

@@ -49,6 +49,28 @@ def owner_portfolios(roll: DataFrame) -> DataFrame:
     return grouped.select(*[F.col(k).alias(v) for k, v in PORTFOLIO_COLUMNS.items()], "owned_properties")
 
 
+def owner_holdings(roll: DataFrame) -> DataFrame:
+    """Each unbroken period in which an owner held a parcel, and who came next.
+
+    One row per period, so an owner of very many parcels spreads over many
+    rows and tasks. Snapshots without the parcel or without an owner do not end
+    a period.
+    """
+    parcel = Window.partitionBy("parcel_id", "county")
+    w = parcel.orderBy("source_info_date")
+    rows = roll.select(*KEY, "source_info_date", "owner_name").withColumn(
+        "_seen", F.max("source_info_date").over(parcel)).filter(F.col("owner_name").isNotNull())
+    starts = F.when(F.lag("owner_name").over(w) != F.col("owner_name"), 1).otherwise(0)
+    runs = rows.withColumn("_starts", starts).withColumn("_run", F.sum("_starts").over(w))
+    held = runs.groupBy("parcel_id", "county", "_run", "owner_name", "_seen").agg(
+        F.min("source_info_date").alias("first_snapshot"), F.max("source_info_date").alias("last_snapshot"),
+        F.count(F.lit(1)).alias("snapshots")).withColumn("next_owner", F.lead("owner_name").over(parcel.orderBy("_run")))
+    newest = bounded_broadcast(newest_snapshots(roll).withColumnRenamed("source_info_date", "_newest"))
+    return held.join(newest, "county").select(
+        *KEY, "owner_name", "first_snapshot", "last_snapshot", "snapshots", "next_owner",
+        (F.col("next_owner").isNull() & (F.col("_seen") == F.col("_newest"))).alias("is_current"))
+
+
 def distinct_owner_counts(roll: DataFrame) -> DataFrame:
     """Distinct owners and mailing streets each parcel has had, per use type."""
     return roll.groupBy("county", "parcel_id", "use_type").agg(

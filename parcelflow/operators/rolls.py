@@ -2,11 +2,11 @@
 
 Each county's lines are normalised with one projection of native expressions,
 tagged with their snapshot label from the file manifest, unioned, and
-deduplicated to one row per (county, parcel_id, source_info_date). The dedupe
-is a window partitioned by (county, parcel_id) so that every later per-parcel
-step (histories, latest values) reuses that partitioning without another
-shuffle. A parcel holds at most one row per snapshot, so no partition of that
-window can grow beyond the number of delivered files.
+deduplicated to one row per (county, parcel_id, source_info_date). Rows are
+partitioned by (county, parcel_id) once, and every later per-parcel step
+(histories, latest values) reuses that partitioning. Where lines share a key, a
+digest of the whole line decides, so the shuffle carries only the columns that
+a job asks for and filters on county or snapshot run before it.
 """
 
 from __future__ import annotations
@@ -47,6 +47,8 @@ ROLL_COLUMNS = [
     "use_code", "econ_unit_flag", "apn_inactive_date",
 ]
 LONG_COLUMNS = set(VALUE_COLUMNS)
+# Digest of a row's raw line; it decides between lines that share a key.
+LINE = "line_digest"
 ROLL_SCHEMA = T.StructType([T.StructField(c, T.LongType() if c in LONG_COLUMNS else T.StringType(), True)
                             for c in ROLL_COLUMNS])
 
@@ -85,6 +87,8 @@ SACRAMENTO_PARCEL_PARTS = ["mapb", "pg", "pcl", "psub"]
 SACRAMENTO_HEADER = "MAPB"
 ALAMEDA = "ALAMEDA"
 SACRAMENTO = "SACRAMENTO"
+# Manifest layouts that load into the roll table, with the county each belongs to.
+ROLL_LAYOUTS = {"tab_39": ALAMEDA, "semicolon_29": SACRAMENTO}
 
 
 def snapshot_labels(manifest: DataFrame, county: str | None = None, layouts=None) -> DataFrame:
@@ -114,9 +118,14 @@ def tag_snapshots(lines: DataFrame, manifest: DataFrame, county: str, labels: Da
     return lines.join(labels, lines["source_file"] == labels["file_name"], "inner").drop("file_name")
 
 
+def line_digest(fields: list[str]) -> Column:
+    """MD5 of the raw fields, a missing one counting as empty."""
+    return F.md5(F.concat_ws("\t", *[F.coalesce(F.col(f), F.lit("")) for f in fields]).cast("binary")).alias(LINE)
+
+
 def normalize_alameda(lines: DataFrame, manifest: DataFrame, bands=ALAMEDA_USE_CODE_BANDS,
                       labels: DataFrame | None = None) -> DataFrame:
-    """Alameda tab-separated fields to the 42 roll columns (not yet deduplicated)."""
+    """Alameda tab-separated fields to the 42 roll columns and the line digest (not yet deduplicated)."""
     tagged = tag_snapshots(lines, manifest, ALAMEDA, labels).withColumn("_use_number", parse_long("use_code"))
     city, state = split_city_state("ma_city_state")
     exprs: dict[str, Column] = {
@@ -133,7 +142,7 @@ def normalize_alameda(lines: DataFrame, manifest: DataFrame, bands=ALAMEDA_USE_C
     out = []
     for c in ROLL_COLUMNS:
         out.append((exprs[c] if c in exprs else clean(c)).alias(c))
-    return tagged.select(*out).filter(F.col("parcel_id").isNotNull())
+    return tagged.select(*out, line_digest(ALAMEDA_FIELDS)).filter(F.col("parcel_id").isNotNull())
 
 
 def sacramento_parcel_id() -> Column:
@@ -147,7 +156,7 @@ def is_sacramento_header() -> Column:
 
 def normalize_sacramento(lines: DataFrame, manifest: DataFrame, prefixes=SACRAMENTO_ZONING_PREFIXES,
                          extras: dict[str, Column] | None = None, labels: DataFrame | None = None) -> DataFrame:
-    """Sacramento semicolon fields to its 21 roll columns, dropping header and blank rows.
+    """Sacramento semicolon fields to its 21 roll columns and the line digest, without header and blank rows.
 
     `extras` adds further named expressions over the raw fields after the roll
     columns; they ride through the same filters.
@@ -166,12 +175,13 @@ def normalize_sacramento(lines: DataFrame, manifest: DataFrame, prefixes=SACRAME
     for src, dst in SACRAMENTO_VALUE_MAP.items():
         exprs[dst] = parse_long(src)
     extra_cols = [e.alias(n) for n, e in (extras or {}).items()]
-    return (kept.select(*[exprs[c].alias(c) for c in SACRAMENTO_COLUMNS], *extra_cols)
+    return (kept.select(*[exprs[c].alias(c) for c in SACRAMENTO_COLUMNS], *extra_cols, line_digest(SACRAMENTO_FIELDS))
             .filter(F.col("parcel_id").isNotNull()))
 
 
 def to_roll_columns(df: DataFrame) -> DataFrame:
-    """Project any county's rows onto the 42 roll columns; missing columns are typed NULLs."""
+    """Project any county's rows onto the 42 roll columns and the line digest, if they have one; missing columns
+    are typed NULLs."""
     have = set(df.columns)
     cols = []
     for c in ROLL_COLUMNS:
@@ -179,28 +189,26 @@ def to_roll_columns(df: DataFrame) -> DataFrame:
             cols.append(F.col(c))
         else:
             cols.append(F.lit(None).cast("long" if c in LONG_COLUMNS else "string").alias(c))
-    return df.select(*cols)
+    return df.select(*cols, *([LINE] if LINE in have else []))
 
 
-def dedupe_snapshots(rows: DataFrame) -> DataFrame:
-    """One row per (county, parcel_id, source_info_date).
+def first_lines(rows: DataFrame) -> DataFrame:
+    """One row per (county, parcel_id, source_info_date): the one whose line has the least digest.
 
-    Exact repeats count once; when two different lines share a key, the
-    greatest row is kept, comparing roll columns in roll-table order and then
-    any extra columns, so every load picks the same line whatever the file
-    order or partitioning.
+    Exact repeats count once, and every load picks the same line whatever the
+    file order or partitioning.
     """
-    rest = [c for c in ROLL_COLUMNS if c in rows.columns and c not in SNAPSHOT_KEY]
-    rest += [c for c in rows.columns if c not in ROLL_COLUMNS]
-    # parcel_id leads the partition key so the sort's prefix comparison works on
-    # the high-cardinality column; hash partitioning on the same two columns
-    # still serves later (county, parcel_id) group-bys without a new shuffle.
-    w = Window.partitionBy("parcel_id", "county").orderBy(F.col("source_info_date"),
-                                                          *[F.col(c).desc_nulls_last() for c in rest])
-    prev_date = F.lag("source_info_date").over(w)
-    return (rows.withColumn("_prev_date", prev_date)
-            .filter(F.col("_prev_date").isNull() | (F.col("_prev_date") != F.col("source_info_date")))
-            .drop("_prev_date"))
+    # The partitioning leaves the date out, so that later group-bys and windows on
+    # (county, parcel_id) need no second shuffle; the window names it, so that
+    # filters on the date move below the shuffle.
+    placed = rows.repartition("parcel_id", "county")
+    w = Window.partitionBy("parcel_id", "county", "source_info_date").orderBy(LINE)
+    return placed.withColumn("_before", F.lag(LINE).over(w)).filter(F.col("_before").isNull()).drop("_before")
+
+
+def dedupe_snapshots(rows: DataFrame) -> DataFrame:
+    """`first_lines` without the digest."""
+    return first_lines(rows).drop(LINE)
 
 
 def build_roll_info(alameda_lines: DataFrame, sacramento_lines: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -227,6 +235,17 @@ def roll_keys(alameda_lines: DataFrame, sacramento_lines: DataFrame, manifest: D
     return ala.unionByName(sac).filter(F.col("parcel_id").isNotNull()).distinct()
 
 
+def file_parcel_counts(alameda_lines: DataFrame, sacramento_lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """(file_name, rows_loaded): distinct parcels among the lines of each file that the roll table keeps."""
+    labels = manifest_labels(manifest)
+    ala = (tag_snapshots(alameda_lines, manifest, ALAMEDA, labels)
+           .select(F.col("source_file").alias("file_name"), clean("apn_short").alias("parcel_id")))
+    sac = (tag_snapshots(sacramento_lines, manifest, SACRAMENTO, labels)
+           .filter(clean("mapb").isNotNull() & ~is_sacramento_header())
+           .select(F.col("source_file").alias("file_name"), sacramento_parcel_id().alias("parcel_id")))
+    return ala.unionByName(sac).groupBy("file_name").agg(F.count_distinct("parcel_id").alias("rows_loaded"))
+
+
 def load_county(lines: DataFrame, manifest: DataFrame, county: str) -> DataFrame:
     """One county's deduplicated rows in that county's own column set."""
     if county == ALAMEDA:
@@ -261,8 +280,8 @@ def clean_all_fields(lines: DataFrame, fields: list[str]) -> DataFrame:
     return lines.select(*[clean(f).alias(f) for f in fields])
 
 
-def slice_mailing(lines: DataFrame, slices=SF_MAILING_SLICES) -> DataFrame:
-    """Fixed-width mailing lines to parcel id and mailing block.
+def slice_mailing(lines: DataFrame, slices=SF_MAILING_SLICES, keep=()) -> DataFrame:
+    """Fixed-width mailing lines to parcel id and mailing block, after the columns named in `keep`.
 
     A field that starts beyond the end of a short line is NULL; characters are
     Unicode code points.
@@ -272,7 +291,7 @@ def slice_mailing(lines: DataFrame, slices=SF_MAILING_SLICES) -> DataFrame:
     for name, start, length in slices:
         piece = clean(F.substring(line, start, length))
         out.append(F.when(F.char_length(line) >= start, piece).alias(name))
-    return lines.select(*out)
+    return lines.select(*keep, *out)
 
 
 # ---- quarantine -------------------------------------------------------------------

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions.documents import (
     BILL_TYPE, CURRENT_BILL_MARKERS, CURRENT_BILL_PATH, DELINQUENT_BILL_MARKERS, DELINQUENT_BILL_PATH,
-    html_amount, json_amount, merge_detail,
+    failed_attempt, html_amount, is_json_object_text, json_amount, merge_detail, takes_detail,
 )
 from parcelflow.operators.broadcast import bounded_broadcast
-from parcelflow.operators.fetch_log import TAX_BILL_HTML, TAX_DETAIL_JSON, TAX_SUMMARY_JSON, latest_successful
+from parcelflow.operators.fetch_log import (
+    TAX_BILL_HTML, TAX_DETAIL_JSON, TAX_DOCUMENT_KIND, TAX_SUMMARY_JSON, dedupe_fetch_log, latest_successful,
+)
 from parcelflow.operators.owners import at_newest_snapshot, current_use_types
 from parcelflow.operators.rolls import KEY
 from parcelflow.operators.upsert import upsert_columns
@@ -87,6 +89,66 @@ def bill_amounts(county: Column, document: Column) -> tuple[Column, Column]:
     return current.cast(BILL_TYPE), delinquent.cast(BILL_TYPE)
 
 
+AMOUNT_COLUMNS = ["current", "delinquent", "takes_detail", "readable"]
+
+
+def document_amounts(attempts: DataFrame) -> DataFrame:
+    """The amounts in each successful tax document, so that later steps need not carry pages.
+
+    A delinquency detail is read as it will stand inside its summary: `readable`
+    tells whether the two together are valid, `takes_detail` whether a summary
+    asks for one.
+    """
+    is_detail = F.col("doc_kind") == TAX_DETAIL_JSON
+    kinds = (F.col("county") == SACRAMENTO) & is_detail
+    for county, kind in TAX_DOCUMENT_KIND.items():
+        kinds = kinds | ((F.col("county") == county) & (F.col("doc_kind") == kind))
+    nested = F.concat(F.lit('{"Summary":0,"Delinquent":'), F.col("body"), F.lit("}"))
+    current, delinquent = bill_amounts(F.col("county"), F.col("body"))
+    return attempts.filter(kinds & ~failed_attempt()).select(
+        *KEY, "doc_kind", "fetched_at", "fetch_id", F.when(~is_detail, current).alias("current"),
+        F.when(is_detail, json_amount(nested, DELINQUENT_BILL_PATH)).otherwise(delinquent).alias("delinquent"),
+        ((F.col("doc_kind") == TAX_SUMMARY_JSON) & takes_detail(F.col("body"))).alias("takes_detail"),
+        (~is_detail | is_json_object_text(nested)).alias("readable"))
+
+
+def nested_bills(page: Column, detail: Column) -> tuple[Column, Column]:
+    """(current, delinquent) bills of a summary or page with its detail, both given as amounts."""
+    nested = page["takes_detail"] & detail.isNotNull()
+    readable = ~nested | detail["readable"]
+    return (F.when(readable, page["current"]),
+            F.when(readable, F.when(nested, detail["delinquent"]).otherwise(page["delinquent"])))
+
+
+def tax_arrears_changes(fetches: DataFrame) -> DataFrame:
+    """How each parcel's delinquent bill changed from one tax document to the next.
+
+    A summary's detail is the first one fetched after it and before the
+    parcel's next summary. Only amounts are sorted, not pages, and a parcel's
+    documents are never gathered into one row.
+    """
+    w = Window.partitionBy(*KEY).orderBy("fetched_at", "fetch_id")
+    is_detail = F.col("doc_kind") == TAX_DETAIL_JSON
+    rows = document_amounts(dedupe_fetch_log(fetches)).withColumn(
+        "_round", F.count(F.when(~is_detail, True)).over(w))
+    within = (Window.partitionBy(*KEY, "_round").orderBy("fetched_at", "fetch_id")
+              .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    found = F.first(F.when(is_detail, F.struct(*AMOUNT_COLUMNS)), ignorenulls=True).over(within)
+    current, delinquent = nested_bills(F.struct(*AMOUNT_COLUMNS), F.col("_detail"))
+    bills = (rows.withColumn("_detail", found).filter(~is_detail)
+             .select("fetch_id", *KEY, "fetched_at", current.alias("current_tax_bill"),
+                     delinquent.alias("delinquent_tax_bill"))
+             .filter(F.col("current_tax_bill").isNotNull() | F.col("delinquent_tax_bill").isNotNull()))
+    before = F.col("prev_delinquent_tax_bill")
+    owed, owes = F.coalesce(before > 0, F.lit(False)), F.coalesce(F.col("delinquent_tax_bill") > 0, F.lit(False))
+    change = (F.when(F.col("_first"), None).when(owes & ~owed, "new").when(owed & ~owes, "cleared")
+              .when(owes & (F.col("delinquent_tax_bill") > before), "raised")
+              .when(owes & (F.col("delinquent_tax_bill") < before), "lowered").otherwise("same"))
+    return (bills.withColumn("prev_delinquent_tax_bill", F.lag("delinquent_tax_bill").over(w))
+            .withColumn("_first", F.lag("fetch_id").over(w).isNull())
+            .withColumn("change", change).drop("_first"))
+
+
 def extract_tax_status(tax_info: DataFrame) -> DataFrame:
     """Current and delinquent bills of every downloaded parcel."""
     done = tax_info.filter(F.col("last_downloaded").isNotNull())

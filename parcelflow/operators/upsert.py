@@ -1,22 +1,15 @@
-"""Keyed upserts for Parquet tables.
-
-A plain Parquet write replaces a table; these helpers give the keyed-table
-semantics the jobs need:
+"""Keyed upserts between DataFrames.
 
 * `upsert_rows`: insert new keys, replace existing ones (one row per key).
 * `upsert_columns`: set only the supplied columns, even to NULL; other columns
   keep their values and new keys get NULL in them.
-* `upsert_partitioned`: merge updates into a stored table partitioned by, for
-  example, (county, source_info_date). Only partitions that the updates touch
-  are read, merged and rewritten (dynamic partition overwrite), after a
-  reliable checkpoint cuts the plan's dependence on the files being replaced.
-  Re-running the same updates gives the same table, so retried tasks, jobs or
-  stream batches never duplicate rows.
+
+Stored tables take keyed upserts through `parcelflow.sources.store`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -56,35 +49,3 @@ def upsert_columns(target: DataFrame, patch: DataFrame, key: list[str]) -> DataF
             out.append(target[c])
     extra = [F.col(f"_p_{c}").alias(c) for c in patched if c not in target.columns]
     return joined.select(*out, *extra)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
-
-
-def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a stored table with its declared schema, so partition values keep their text."""
-    return spark.read.schema(schema).parquet(path)
-
-
-def upsert_partitioned(spark: SparkSession, path: str, updates: DataFrame, key: list[str],
-                       partition_cols: list[str]) -> None:
-    """Merge `updates` into the table at `path`, rewriting only touched partitions.
-
-    The partition columns must be part of the key, so a key lives in exactly
-    one partition. `updates` is computed once; the touched partitions are read,
-    merged, checkpointed and rewritten, however many there are.
-    """
-    cols = updates.columns
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
-    if not path_exists(spark, path):
-        updates.write.mode("overwrite").options(**writer_opts).partitionBy(*partition_cols).parquet(path)
-        return
-    updates = updates.checkpoint(eager=True)
-    existing = read_stored(spark, path, updates.schema).select(*cols)
-    kept = (existing.join(updates.select(*partition_cols).distinct(), partition_cols, "left_semi")
-            .join(updates.select(*key), key, "left_anti").select(*cols).checkpoint(eager=True))
-    kept.unionByName(updates).write.mode("overwrite").options(**writer_opts).partitionBy(*partition_cols).parquet(path)

@@ -15,8 +15,11 @@ from parcelflow.operators import enrich as E
 from parcelflow.operators import owners as O
 from parcelflow.operators import taxes as T
 from parcelflow.operators.fetch_log import build_address_info
+from parcelflow.operators.rolls import KEY
 from parcelflow.plans.fetches import search_requests_for
 from parcelflow.plans.inputs import roll_info, web_fetches
+from parcelflow.plans.tables import job_store, upserted
+from parcelflow.sources.store import TableStore
 
 
 def _log_time(fetches: DataFrame):
@@ -50,3 +53,20 @@ def fetch_listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       "last_downloaded timestamp")
     return E.fetch_listing_pages(queue.select("county", "parcel_id", "url"), empty, fetches,
                                  _log_time(fetches), n=None, delay_seconds=0.0)
+
+
+def drain_tax_queue(spark: SparkSession, tables_dir: str, store: TableStore | None = None, ask=None,
+                    tries: int = 3) -> DataFrame:
+    """Download the tax documents of every parcel on the roll and store them in the tax queue.
+
+    Without `ask`, the recorded download log answers.
+    """
+    store = store or job_store(spark, tables_dir, "tax_downloads")
+    queue = T.seed_tax_queue(roll_info(spark, tables_dir))
+    if not store.has("tax_info"):
+        upserted(store, "tax_info", queue)
+    queue = store.read("tax_info")
+    drained = E.drain_tax_queue(queue, ask or E.recorded_answers(web_fetches(spark, tables_dir)), store, tries)
+    done = drained.filter(F.col("html_contents").isNotNull()).join(queue.select(*KEY, "use_type"), KEY)
+    upserted(store, "tax_info", done.select(*T.TAX_INFO_COLUMNS))
+    return drained.drop("last_downloaded")

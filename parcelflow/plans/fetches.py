@@ -11,7 +11,9 @@ from parcelflow.operators import fetch_log as L
 from parcelflow.operators import owners as O
 from parcelflow.operators.rolls import KEY
 from parcelflow.plans.inputs import roll_info, web_fetches
+from parcelflow.plans.tables import job_store, upserted
 from parcelflow.session import work_dir
+from parcelflow.sources.store import TableStore
 
 # Listing searches are restricted to the rental site and sent to this search page.
 SEARCH_SITE = "rentals.example"
@@ -43,16 +45,20 @@ def extract_listing_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.extract_listing_urls(web_fetches(spark, tables_dir))
 
 
-def build_listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.build_listing_pages(web_fetches(spark, tables_dir))
+def build_listing_pages(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store each parcel's latest listing page."""
+    store = store or job_store(spark, tables_dir, "listing_pages")
+    return upserted(store, "listing_pages", L.build_listing_pages(web_fetches(spark, tables_dir)))
 
 
 def address_info(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.build_address_info(O.address_table(roll_info(spark, tables_dir)), web_fetches(spark, tables_dir))
 
 
-def build_address_info(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return address_info(spark, tables_dir)
+def build_address_info(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store each parcel's address with the listing that its latest search found."""
+    store = store or job_store(spark, tables_dir, "address_info")
+    return upserted(store, "address_info", address_info(spark, tables_dir))
 
 
 def stalest_address_batch(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:

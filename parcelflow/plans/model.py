@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,14 @@ from pyspark.sql import functions as F
 
 from parcelflow.operators import history as H
 from parcelflow.operators import model as M
-from parcelflow.operators.upsert import path_exists
 from parcelflow.plans.inputs import roll_info
-from parcelflow.session import work_dir
+from parcelflow.session import lasting_dir, reliable_checkpoint
+from parcelflow.sources.store import TableSpec, TableStore
 
 # Snapshot the model trains on: it must have a next snapshot, so labels exist.
 TRAIN_DATE = "2022-05-01"
+MODEL_TABLES = {"sale_scores": TableSpec(("user", "item")), "sale_model": TableSpec(("path",)),
+                "sale_error": TableSpec(("n",))}
 
 
 def sale_feature_rows(spark: SparkSession, tables_dir: str, date: str = TRAIN_DATE) -> DataFrame:
@@ -32,33 +35,42 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 class SaleModelRun:
-    """One fitted model with its stored location and the labelled rows it came from.
+    """The saved sale model and the scores it gives to each cell of flags.
 
-    With `model_path` naming a saved model, that model is loaded and reused;
-    otherwise the model is fitted on the train rows and saved there (or in a
-    fresh folder under the shared checkpoint folder).
+    All scoring jobs over the same tables use one model: the first run fits it
+    on the train rows and saves it with its scores, later ones load these.
+    `folder` names where it is kept.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, model_path: str | None = None):
-        self.spark = spark
-        self.path = model_path or os.path.join(work_dir(spark, "sale_model"), "als")
-        rows = M.with_split(sale_feature_rows(spark, tables_dir)).checkpoint(eager=True)
-        self.train = rows.filter("is_train")
-        self.test = rows.filter(~F.col("is_train"))
-        if not path_exists(spark, os.path.join(self.path, "metadata")):
-            M.fit_sale_model(self.train).write().save(self.path)
-        self.model = ALSModel.load(self.path)
-        self.scores = M.cell_scores(self.model, self.train).checkpoint(eager=True)
+    def __init__(self, spark: SparkSession, tables_dir: str, folder: str | None = None):
+        self.spark, self.tables_dir = spark, tables_dir
+        self.folder = folder or lasting_dir(spark, "sale_model", tables_dir)
+        self.store = TableStore(spark, os.path.join(self.folder, "tables"))
+        if not self.store.has("sale_scores"):
+            self._fit()
+        self.path = self.store.read("sale_model").first()["path"]
+        self.scores = self.store.read("sale_scores")
+
+    def split_rows(self) -> DataFrame:
+        return M.with_split(sale_feature_rows(self.spark, self.tables_dir))
+
+    def _fit(self) -> None:
+        """Save the model in a new folder, then make it known together with its scores."""
+        train = reliable_checkpoint(self.split_rows().filter("is_train"))
+        path = os.path.join(self.folder, "models", uuid.uuid4().hex[:12])
+        M.fit_sale_model(train).write().save(path)
+        self.store.commit(MODEL_TABLES, replacements={
+            "sale_scores": M.cell_scores(ALSModel.load(path), train),
+            "sale_model": self.spark.createDataFrame([(path,)], "path string")})
 
     def scored_test(self) -> DataFrame:
-        return M.score_rows(self.scores, self.test).select(
+        return M.score_rows(self.scores, self.split_rows().filter(~F.col("is_train"))).select(
             "county", "parcel_id", "user", "item", F.col(M.LABEL).cast("int").alias(M.LABEL), "prediction")
 
     def record_error(self) -> DataFrame:
-        """Compute the held-out error and store it beside the model."""
-        err = M.rmse(self.scored_test())
-        err.write.mode("errorifexists").parquet(self.path + "_metrics")
-        return self.spark.read.parquet(self.path + "_metrics")
+        """Compute the held-out error and keep it with the model."""
+        self.store.commit(MODEL_TABLES, replacements={"sale_error": M.rmse(self.scored_test())})
+        return self.store.read("sale_error")
 
 
 def fit_sale_model(spark: SparkSession, tables_dir: str) -> DataFrame:

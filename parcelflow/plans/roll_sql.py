@@ -13,10 +13,16 @@ from __future__ import annotations
 from parcelflow.operators.rolls import (
     ROLL_COLUMNS, SACRAMENTO_COLUMNS, SACRAMENTO_TEXT_MAP, SACRAMENTO_VALUE_MAP, VALUE_COLUMNS,
 )
+from parcelflow.sources.layouts import ALAMEDA_FIELDS, SACRAMENTO_FIELDS
 
 LONG = set(VALUE_COLUMNS)
 
 
+def _line(fields: list[str]) -> str:
+    """Digest of the raw line; the least one is kept among lines that share a key."""
+    return "md5(concat_ws(chr(9), " + ", ".join(f"coalesce(l.{f}, '')" for f in fields) + ")) AS line_digest"
+
+
 def _c(x: str) -> str:
     """Cleaned text: surrounding whitespace stripped, empty as NULL."""
     return f"nullif(regexp_replace({x}, '^\\s+|\\s+$', '', 'g'), '')"
@@ -78,7 +84,7 @@ def _alameda_select() -> str:
     }
     for v in VALUE_COLUMNS:
         exprs[v] = _n(f"l.{v}")
-    cols = [f"{exprs.get(c, _c('l.' + c))} AS {c}" for c in ROLL_COLUMNS]
+    cols = [f"{exprs.get(c, _c('l.' + c))} AS {c}" for c in ROLL_COLUMNS] + [_line(ALAMEDA_FIELDS)]
     return ("SELECT " + ", ".join(cols) +
             " FROM alameda_roll_lines l JOIN roll_files m ON m.file_name = l.source_file"
             f" WHERE {_c('l.apn_short')} IS NOT NULL")
@@ -98,30 +104,27 @@ def _sacramento_select(extra: dict[str, str] | None = None) -> str:
     for src, dst in SACRAMENTO_VALUE_MAP.items():
         exprs[dst] = _n(f"l.{src}")
     cols = [f"{exprs[c]} AS {c}" for c in SACRAMENTO_COLUMNS]
-    cols += [f"{e} AS {n}" for n, e in (extra or {}).items()]
+    cols += [f"{e} AS {n}" for n, e in (extra or {}).items()] + [_line(SACRAMENTO_FIELDS)]
     not_null = " AND ".join(f"{_c('l.' + p)} IS NOT NULL" for p in parts)
     return ("SELECT " + ", ".join(cols) +
             " FROM sacramento_roll_lines l JOIN roll_files m ON m.file_name = l.source_file"
             f" WHERE {_c('l.mapb')} IS DISTINCT FROM 'MAPB' AND {not_null}")
 
 
-def _dedupe(select: str, columns: list[str], extra: list[str] = ()) -> str:
-    rest = [c for c in ROLL_COLUMNS if c in columns and c not in ("county", "parcel_id", "source_info_date")]
-    rest += list(extra)
-    order = ", ".join(f"{c} DESC NULLS LAST" for c in rest)
-    return (f"SELECT * FROM ({select}) QUALIFY row_number() OVER "
-            f"(PARTITION BY county, parcel_id, source_info_date ORDER BY {order}) = 1")
+def _dedupe(select: str) -> str:
+    return (f"SELECT * EXCLUDE (line_digest) FROM ({select}) QUALIFY row_number() OVER "
+            "(PARTITION BY county, parcel_id, source_info_date ORDER BY line_digest) = 1")
 
 
 def _roll_union() -> str:
     sac_cols = ", ".join(c if c in SACRAMENTO_COLUMNS else
                          (f"NULL::BIGINT AS {c}" if c in LONG else f"NULL::VARCHAR AS {c}") for c in ROLL_COLUMNS)
-    return f"{_alameda_select()} UNION ALL SELECT {sac_cols} FROM ({_sacramento_select()})"
+    return f"{_alameda_select()} UNION ALL SELECT {sac_cols}, line_digest FROM ({_sacramento_select()})"
 
 
-LOAD_ALAMEDA_ROLL_SQL = _dedupe(_alameda_select(), ROLL_COLUMNS)
-LOAD_SACRAMENTO_ROLL_SQL = _dedupe(_sacramento_select(), SACRAMENTO_COLUMNS)
-ROLL_INFO_SQL = _dedupe(_roll_union(), ROLL_COLUMNS)
+LOAD_ALAMEDA_ROLL_SQL = _dedupe(_alameda_select())
+LOAD_SACRAMENTO_ROLL_SQL = _dedupe(_sacramento_select())
+ROLL_INFO_SQL = _dedupe(_roll_union())
 
 _DEED_TEXT = ["owner_code", "zoning", "land_use_code", "recording_date", "recording_page", "deed_type"]
 _DEED_LONG = ["fixture", "pp", "ex"]
@@ -131,7 +134,7 @@ _deed_extra["d_action_code"] = _c("l.action_code")
 DEED_DETAILS_SQL = (
     "SELECT county, parcel_id, source_info_date, use_type, "
     + ", ".join(f"d_{c} AS {c}" for c in _DEED_TEXT + _DEED_LONG) + ", d_action_code AS action_code FROM ("
-    + _dedupe(_sacramento_select(_deed_extra), SACRAMENTO_COLUMNS, list(_deed_extra)) + ")")
+    + _dedupe(_sacramento_select(_deed_extra)) + ")")
 
 
 def with_roll(body: str) -> str:

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from parcelflow.functions.text import clean
 from parcelflow.operators import analytics as A
 from parcelflow.operators import rolls as R
-from parcelflow.operators.upsert import read_stored, upsert_partitioned
+from parcelflow.operators import san_francisco as SF
+from parcelflow.operators.export import conform
+from parcelflow.operators.history import OCCUPIED
 from parcelflow.plans.inputs import (
     SF_MAILING_LINES, SF_OWNER_LINES, SF_SECURED_LINES, alameda_lines, manifest, roll_info, roll_key_rows,
     sacramento_lines,
 )
-from parcelflow.session import work_dir
-from parcelflow.sources.layouts import SF_OWNER_FIELDS, SF_SECURED_FIELDS
+from parcelflow.plans.tables import TABLES, job_store, upserted
+from parcelflow.sources.layouts import ALAMEDA_FIELDS, SACRAMENTO_FIELDS, SF_OWNER_FIELDS, SF_SECURED_FIELDS
+from parcelflow.sources.raw_files import scan_manifest_files
+from parcelflow.sources.store import TableSpec, TableStore
 from parcelflow.sources.tables import read_table
 
-ROLL_PARTITIONS = ["county", "source_info_date"]
-
 
 def load_alameda_roll(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.load_county(alameda_lines(spark, tables_dir), manifest(spark, tables_dir), R.ALAMEDA)
@@ -41,20 +43,33 @@ def load_sf_secured_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.clean_all_fields(read_table(spark, tables_dir, SF_SECURED_LINES), SF_SECURED_FIELDS)
 
 
+def build_sf_parcels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """San Francisco's lots with values, owners and mailing blocks from its three extracts."""
+    secured, owner, mailing = (read_table(spark, tables_dir, t) for t in (SF_SECURED_LINES, SF_OWNER_LINES,
+                                                                           SF_MAILING_LINES))
+    return SF.build_parcels(secured, owner, mailing, manifest(spark, tables_dir))
+
+
 def deed_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.deed_details(sacramento_lines(spark, tables_dir), manifest(spark, tables_dir))
 
 
-def write_roll_info(spark: SparkSession, roll: DataFrame, path: str) -> DataFrame:
-    """Upsert roll rows into the stored roll table, partitioned by county and snapshot."""
-    upsert_partitioned(spark, path, roll, R.SNAPSHOT_KEY, ROLL_PARTITIONS)
-    return read_stored(spark, path, roll.schema).select(*R.ROLL_COLUMNS)
+def build_roll_info(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Build and store the roll table; a rerun replaces rows by key, never duplicates them."""
+    store = store or job_store(spark, tables_dir, "roll_info")
+    return upserted(store, "roll_info", roll_info(spark, tables_dir))
 
 
-def build_roll_info(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Build and store the roll table; a rerun replaces rows by key, never duplicates them."""
-    target = path or os.path.join(work_dir(spark, "roll_info"), "roll_info")
-    return write_roll_info(spark, roll_info(spark, tables_dir), target)
+def load_delivered_files(spark: SparkSession, folder: str, files: DataFrame, store: TableStore) -> DataFrame:
+    """Load the roll files that counties delivered into `folder` into the stored roll table.
+
+    `files` is the manifest: it names each file with its county, snapshot,
+    layout and separator. All files of one layout are read in one scan. Loading
+    a file again replaces its rows by key.
+    """
+    alameda = scan_manifest_files(spark, files, folder, "tab_39", ALAMEDA_FIELDS)
+    sacramento = scan_manifest_files(spark, files, folder, "semicolon_29", SACRAMENTO_FIELDS)
+    return upserted(store, "roll_info", R.build_roll_info(alameda, sacramento, files))
 
 
 def snapshot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,18 +88,36 @@ def roll_as_of(spark: SparkSession, tables_dir: str, county: str | None = "SACRA
     return roll.filter(cond)
 
 
-def quarantine_roll_lines(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Write rejected lines with their problems to a quarantine folder and count them.
+QUARANTINE = {name: TableSpec(("source_file",), ("problem",)) for name in ("rejected_alameda", "rejected_sacramento")}
 
-    Accepted rows keep flowing to the roll table through the normal loads,
-    which drop the same header, empty and parcel-less lines.
+
+def quarantine_roll_lines(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Load the roll table, store the lines that break its rules with their problems, and count those.
+
+    Both happen in one step, so the quarantine always belongs to the roll beside it.
     """
-    target = quarantine_path or os.path.join(work_dir(spark, "quarantine"), "roll_lines")
+    store = store or job_store(spark, tables_dir, "quarantine")
     ala = R.rejected_lines(R.alameda_line_problems(alameda_lines(spark, tables_dir)))
     sac = R.rejected_lines(R.sacramento_line_problems(sacramento_lines(spark, tables_dir)))
-    ala.write.mode("errorifexists").partitionBy("problem").parquet(os.path.join(target, "alameda"))
-    sac.write.mode("errorifexists").partitionBy("problem").parquet(os.path.join(target, "sacramento"))
-    stored = [spark.read.schema(df.schema).parquet(os.path.join(target, c))
-              .select("source_file", "problem", "field", "raw_value")
-              for c, df in (("alameda", ala), ("sacramento", sac))]
-    return R.problem_counts(stored[0].unionByName(stored[1]))
+    store.commit({**TABLES, **QUARANTINE}, upserts={"roll_info": roll_info(spark, tables_dir)},
+                 replacements=dict(zip(QUARANTINE, (ala, sac))))
+    ala, sac = [store.read(name).select("source_file", "problem", "field", "raw_value") for name in QUARANTINE]
+    return R.problem_counts(ala.unionByName(sac))
+
+
+STORED_ROLL_SCHEMA = T.StructType([*R.ROLL_SCHEMA.fields, T.StructField(OCCUPIED, T.BooleanType())])
+SET_ASIDE = {"rejected_roll_rows": TableSpec(("source_file",))}
+
+
+def conform_roll_lines(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Alameda's raw lines in the declared shape of the roll table, with their text as it stands.
+
+    Lines without a parcel or a known snapshot are stored apart with all their fields.
+    """
+    labels = manifest(spark, tables_dir).select(F.col("file_name").alias("source_file"), "source_info_date")
+    lines = alameda_lines(spark, tables_dir).join(labels, "source_file", "left").select(
+        "*", F.lit(R.ALAMEDA).alias("county"), clean("apn_short").alias("parcel_id"))
+    rows, aside = conform(lines, STORED_ROLL_SCHEMA, R.SNAPSHOT_KEY)
+    store = store or job_store(spark, tables_dir, "conformed_roll")
+    store.commit(SET_ASIDE, replacements={"rejected_roll_rows": aside})
+    return rows

@@ -8,6 +8,7 @@ them again.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -48,14 +49,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate results.
 
     It is the one that the session's checkpoint setting names, or else
-    `/tmp/checkpoints` on Hadoop's default filesystem, which a cluster's
-    executors share.
+    `/tmp/checkpoints` on Hadoop's default filesystem. A cluster whose default
+    filesystem is each machine's own disk has to name one.
     """
     context = spark.sparkContext
     if not context.getCheckpointDir():
         root = spark.conf.get(CHECKPOINT_CONF, None)
         if not root:
             default_fs = context._jvm.org.apache.hadoop.fs.FileSystem.get(context._jsc.hadoopConfiguration())
+            if default_fs.getUri().getScheme() == "file" and not context.master.startswith("local"):
+                raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
             root = default_fs.getUri().toString().rstrip("/") + "/tmp/checkpoints"
         context.setCheckpointDir(root)
     return context.getCheckpointDir()
@@ -72,3 +75,9 @@ def work_dir(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark)
     path = os.path.join(root.rstrip("/"), "parcelflow", f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def lasting_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The folder that one job keeps between its runs over `tables_dir` in this application."""
+    source = hashlib.sha256(tables_dir.encode()).hexdigest()[:12]
+    return os.path.join(checkpoint_root(spark).rstrip("/"), "parcelflow", f"{name}-{source}")

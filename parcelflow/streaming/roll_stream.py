@@ -1,8 +1,7 @@
 """Roll lines arriving as a file stream, upserted into the roll table.
 
 Each micro-batch is normalised with the same expressions as the batch load,
-deduplicated by key and merged into the stored roll table with a keyed,
-partition-level upsert. The stream's checkpoint records which files were
+deduplicated by key and upserted into the stored roll table. The stream's checkpoint records which files were
 processed; because the upsert replaces rows by key, replaying a batch after a
 failure leaves the same table, so a restart neither loses nor repeats rows.
 """
@@ -12,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelflow.operators import rolls as R
-from parcelflow.operators.upsert import upsert_partitioned
 from parcelflow.sources.layouts import ALAMEDA_FIELDS, SACRAMENTO_FIELDS, string_schema
+from parcelflow.sources.store import TableSpec, TableStore
 
-ROLL_PARTITIONS = ["county", "source_info_date"]
+ROLL_INFO = {"roll_info": TableSpec(tuple(R.SNAPSHOT_KEY), ("county", "source_info_date"))}
 
 
 def line_stream(spark: SparkSession, path: str, fields: list[str], max_files: int | None = None) -> DataFrame:
@@ -37,12 +36,11 @@ def normalized_roll_stream(spark: SparkSession, alameda_path: str, sacramento_pa
 
 
 def start_roll_stream(spark: SparkSession, alameda_path: str, sacramento_path: str, manifest: DataFrame,
-                      table_path: str, checkpoint_path: str, available_now: bool = True,
+                      store: TableStore, checkpoint_path: str, available_now: bool = True,
                       max_files: int | None = None):
     """Start the ingest; returns the StreamingQuery."""
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = R.dedupe_snapshots(batch)
-        upsert_partitioned(batch.sparkSession, table_path, rows, R.SNAPSHOT_KEY, ROLL_PARTITIONS)
+        store.commit(ROLL_INFO, upserts={"roll_info": R.dedupe_snapshots(batch)})
 
     stream = normalized_roll_stream(spark, alameda_path, sacramento_path, manifest, max_files)
     writer = stream.writeStream.foreachBatch(upsert_batch).option("checkpointLocation", checkpoint_path)

@@ -51,7 +51,7 @@ def test_sale_model_jobs_are_consistent(spark, medium):
     assert err.n == scored.count()
     brute = scored.select(F.sqrt(F.avg((F.col("prediction") - F.col("future_sale")) ** 2))).first()[0]
     assert abs(err.rmse - brute) < 1e-9
-    means = run.train.groupBy("user", "item").agg(F.avg("future_sale").alias("m"), F.count("*").alias("n"))
+    means = run.split_rows().filter("is_train").groupBy("user", "item").agg(F.avg("future_sale").alias("m"), F.count("*").alias("n"))
     for r in run.scores.join(means, ["user", "item"]).collect():
         if r.n >= 30:
             assert abs(r.score - r.m) <= 0.05
@@ -169,7 +169,7 @@ def test_conform_types_and_sets_aside_null_keys(spark):
                                "county string, parcel_id string, value string")
     ok, bad = conform(df, schema, ["county", "parcel_id"])
     assert sorted(map(tuple, ok.collect())) == [("A", "1", 12, None), ("B", "2", None, None)]
-    assert [tuple(r) for r in bad.collect()] == [("A", None, 3, None)]
+    assert [tuple(r) for r in bad.collect()] == [("A", None, "3")]
 
 
 def test_reseeding_the_queue_keeps_downloads(spark, small):
@@ -186,12 +186,9 @@ def test_reseeding_the_queue_keeps_downloads(spark, small):
     assert grown.filter((F.col("county") == "ALAMEDA") & F.col("last_downloaded").isNotNull()).count() == 0
 
 
-def test_scoring_reuses_a_saved_model(spark, small, tmp_path):
-    path = str(tmp_path / "model")
-    first = PM.SaleModelRun(spark, small, path)
-    stamp = sorted(os.listdir(path))
-    second = PM.SaleModelRun(spark, small, path)
-    assert sorted(os.listdir(path)) == stamp
-    a = sorted(map(tuple, first.scores.collect()))
-    b = sorted(map(tuple, second.scores.collect()))
-    assert a == b
+def test_scoring_reuses_a_saved_model(spark, small, tmp_path, monkeypatch):
+    first = PM.SaleModelRun(spark, small, str(tmp_path / "model"))
+    monkeypatch.setattr(M, "fit_sale_model", None)        # a second fit would fail
+    second = PM.SaleModelRun(spark, small, str(tmp_path / "model"))
+    assert first.path == second.path
+    assert sorted(map(tuple, first.scores.collect())) == sorted(map(tuple, second.scores.collect()))

@@ -5,15 +5,17 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from parcelflow.operators import rolls as R
-from parcelflow.operators.upsert import read_stored, upsert_columns, upsert_partitioned, upsert_rows
+from parcelflow.operators.upsert import upsert_columns, upsert_rows
 from parcelflow.plans import operations as PX
 from parcelflow.plans import streams as PS
 from parcelflow.plans.inputs import roll_info
 from parcelflow.sources.layouts import ALAMEDA_FIELDS, SACRAMENTO_FIELDS, SF_MAILING_SLICES
 from parcelflow.sources.raw_files import scan_delimited, scan_text_lines, slice_fixed_width
+from parcelflow.sources.store import ConflictingCommit, TableSpec, TableStore
 from tests.compare import rows_of_spark
 
 
@@ -33,16 +35,69 @@ def test_upsert_rows_replaces_by_key_and_is_idempotent(spark):
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
 
 
-def test_partitioned_upsert_rewrites_only_touched_keys(spark, tmp_path):
-    path = str(tmp_path / "t")
-    schema = "county string, d string, k string, v int"
-    first = spark.createDataFrame([("A", "1", "x", 1), ("A", "2", "y", 2), ("B", "1", "z", 3)], schema)
-    upsert_partitioned(spark, path, first, ["county", "d", "k"], ["county", "d"])
-    again = spark.createDataFrame([("A", "1", "x", 10), ("A", "1", "w", 4)], schema)
-    upsert_partitioned(spark, path, again, ["county", "d", "k"], ["county", "d"])
-    upsert_partitioned(spark, path, again, ["county", "d", "k"], ["county", "d"])
-    got = sorted(map(tuple, read_stored(spark, path, first.schema).select("county", "d", "k", "v").collect()))
-    assert got == [("A", "1", "w", 4), ("A", "1", "x", 10), ("A", "2", "y", 2), ("B", "1", "z", 3)]
+SPECS = {"t": TableSpec(("county", "d", "k"), ("county", "d")), "u": TableSpec(("k",))}
+ROW = "county string, d string, k string, v int"
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+def test_stored_upsert_rewrites_only_touched_keys(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "s"))
+    first = spark.createDataFrame([("A", "1", "x", 1), ("A", "2", "y", 2), ("B / =", None, "z", 3)], ROW)
+    store.commit(SPECS, upserts={"t": first})
+    opened = store.read("t")
+    again = spark.createDataFrame([("A", "1", "x", 10), ("A", "1", "w", 4)], ROW)
+    for _ in range(2):
+        store.commit(SPECS, upserts={"t": again})
+        assert _rows(store.read("t")) == [("A", "1", "w", 4), ("A", "1", "x", 10), ("A", "2", "y", 2),
+                                          ("B / =", None, "z", 3)]
+    assert _rows(opened) == _rows(first)       # a reader keeps the release it opened
+    assert _rows(store.read("t", 1)) == _rows(first)
+
+
+def test_stopped_commit_leaves_the_old_tables_and_a_rerun_completes(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path / "s"))
+    old = {"t": spark.createDataFrame([("A", "1", "x", 1)], ROW), "u": spark.createDataFrame([("a", 1)], "k string, v int")}
+    new = {"t": spark.createDataFrame([("A", "1", "x", 2)], ROW), "u": spark.createDataFrame([("a", 2)], "k string, v int")}
+    store.commit(SPECS, upserts=old)
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(TableStore, "_publish", stop)
+        try:
+            store.commit(SPECS, upserts=new)
+        except KeyboardInterrupt:
+            pass
+    fresh = TableStore(spark, store.root)
+    assert [_rows(fresh.read(n)) for n in "tu"] == [_rows(old[n]) for n in "tu"]
+    fresh.commit(SPECS, upserts=new)
+    assert [_rows(fresh.read(n)) for n in "tu"] == [_rows(new[n]) for n in "tu"]
+
+
+def test_two_writers_join_or_conflict(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path / "s"))
+    other = TableStore(spark, store.root)
+    rows = {"t": spark.createDataFrame([("A", "1", "x", 1)], ROW), "u": spark.createDataFrame([("a", 1)], "k string, v int")}
+    write = TableStore._write
+
+    def overtaken_by(name):
+        def slow(self, *args):
+            entry = write(self, *args)
+            if self is store:
+                other.commit(SPECS, replacements={name: rows[name]})
+            return entry
+        monkeypatch.setattr(TableStore, "_write", slow)
+
+    overtaken_by("u")
+    store.commit(SPECS, upserts={"t": rows["t"]})
+    assert store.tables() == ["t", "u"]
+    overtaken_by("t")
+    with pytest.raises(ConflictingCommit):
+        store.commit(SPECS, upserts={"t": rows["t"]})
 
 
 def test_delimited_files_read_back_the_staged_lines(spark, tmp_path):
@@ -85,7 +140,7 @@ def test_fixed_width_mailing_lines(spark, tmp_path):
 
 
 def test_incremental_load_resumes_to_the_full_table(spark, small, tmp_path):
-    path = str(tmp_path / "roll_info")
+    path = TableStore(spark, str(tmp_path / "roll"))
     partial = PX.incremental_roll_load(spark, small, path, stop_after=3)
     assert partial.select("source_info_date").distinct().count() == 3
     resumed = PX.incremental_roll_load(spark, small, path)
@@ -117,10 +172,9 @@ def test_tax_status_stream_in_any_arrival_order(spark, small, tmp_path):
     landing = str(tmp_path / "landing")
     schema = _landing_folder(spark, small, "web_fetches", landing, 4)
     out = str(tmp_path / "out")
-    q = TX.start_tax_status_stream(spark, landing, schema, out + "/docs", out + "/status", out + "/cp", max_files=1)
-    q.awaitTermination()
-    got = rows_of_spark(spark.read.parquet(out + "/status").select(
-        "county", "parcel_id", "current_tax_bill", "delinquent_tax_bill", "interesting_property"))
+    store = TableStore(spark, out + "/tables")
+    TX.start_tax_status_stream(spark, landing, schema, store, out + "/cp", max_files=1).awaitTermination()
+    got = rows_of_spark(store.read("tax_info_status").select(*TX.STATUS_COLUMNS))
     want = rows_of_spark(tax_flags(PT.extract_tax_status(spark, small)))
     assert got == want
 
@@ -130,8 +184,8 @@ def test_request_stream_decodes_each_message_once(spark, small, tmp_path):
     landing = str(tmp_path / "landing")
     schema = _landing_folder(spark, small, "download_requests", landing, 3)
     out = str(tmp_path / "out")
-    RQ.start_request_stream(spark, landing, schema, out + "/req", out + "/bad", out + "/cp",
-                            max_files=1).awaitTermination()
+    RQ.start_request_stream(RQ.file_messages(spark, landing, schema, max_files=1), out + "/req", out + "/bad",
+                            out + "/cp").awaitTermination()
     got = spark.read.parquet(out + "/req")
     assert got.count() == got.select("topic", "partition", "offset").distinct().count()
     want = PS.read_download_requests_stream(spark, small)
@@ -178,9 +232,10 @@ def test_roll_stream_later_arrival_replaces_earlier(spark, tmp_path):
     spark.createDataFrame([line("ZED FIRST OWNER")], schema).coalesce(1).write.parquet(str(landing / "a"))
     spark.createDataFrame([line("ABEL LATER OWNER")], schema).coalesce(1).write.parquet(str(landing / "b"))
     out = tmp_path / "out"
-    RL.start_roll_stream(spark, str(landing / "*"), str(empty), manifest, str(out / "t"), str(out / "cp"),
+    store = TableStore(spark, str(out / "t"))
+    RL.start_roll_stream(spark, str(landing / "*"), str(empty), manifest, store, str(out / "cp"),
                          max_files=1).awaitTermination()
-    rows = read_stored(spark, str(out / "t"), R.ROLL_SCHEMA).collect()
+    rows = store.read("roll_info").collect()
     assert [(r.parcel_id, r.owner_name) for r in rows] == [("001-1", "ABEL LATER OWNER")]
 
 
@@ -193,7 +248,8 @@ def test_tax_stream_starts_with_a_batch_without_tax_documents(spark, tmp_path):
     for n, attempt in enumerate(attempts):
         row = spark.createDataFrame([(*attempt, datetime(2023, 7, n + 1))], schema)
         row.coalesce(1).write.parquet(str(tmp_path / "log" / str(n)))
-        TX.start_tax_status_stream(spark, str(tmp_path / "log" / "*"), row.schema, str(tmp_path / "docs"),
-                                   str(tmp_path / "status"), str(tmp_path / "cp")).awaitTermination()
-    rows = read_stored(spark, str(tmp_path / "status"), TX.STATUS_SCHEMA).collect()
+        store = TableStore(spark, str(tmp_path / "tables"))
+        TX.start_tax_status_stream(spark, str(tmp_path / "log" / "*"), row.schema, store,
+                                   str(tmp_path / "cp")).awaitTermination()
+    rows = store.read("tax_info_status").collect()
     assert [(r.parcel_id, float(r.current_tax_bill)) for r in rows] == [("2", 5.0)]

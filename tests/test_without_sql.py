@@ -18,6 +18,7 @@ from parcelflow.plans import owners as PO
 from parcelflow.plans import rolls as PR
 from parcelflow.plans.inputs import roll_info
 from parcelflow.sources.layouts import ALAMEDA_FIELDS, SACRAMENTO_FIELDS
+from parcelflow.sources.store import TableStore
 
 
 def test_approx_distinct_owners_within_five_percent(spark, medium):
@@ -106,7 +107,7 @@ def expected_problems(tables):
 def test_quarantine_counts_match_brute_force(spark, request, which, tmp_path):
     tables = request.getfixturevalue(which)
     got = {(r.source_file, r.problem, r.field, r.raw_value): r.n
-           for r in PR.quarantine_roll_lines(spark, tables, str(tmp_path / "q")).collect()}
+           for r in PR.quarantine_roll_lines(spark, tables, TableStore(spark, str(tmp_path / "q"))).collect()}
     assert got == dict(expected_problems(tables))
 
 
