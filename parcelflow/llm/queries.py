@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.llm import (decontamination, near_duplicates, packing, page_text, personal_data, repeated_passages,
-                            spot_signatures, suffix_model, token_counts, toxicity)
+from parcelflow.llm import (decontamination, lexical_search, near_duplicates, packing, page_text, personal_data,
+                            repeated_passages, spot_signatures, suffix_model, token_counts, toxicity, url_filter, whitening)
 from parcelflow.llm.storage import corpus_table
 from parcelflow.session import work_dir
 
@@ -108,3 +108,18 @@ def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer: str |
                                        tokenizer or token_counts.default_tokenizer(),
                                        cache_dir or work_dir(spark, "token-counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(corpus_table(spark, tables_dir, "documents"), corpus_table(spark, tables_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding on the leading principal components, scaled to unit variance."""
+    return whitening.whiten(corpus_table(spark, tables_dir, "embeddings"))
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which page addresses to crawl, by rules and by what they tell about similar addresses."""
+    return url_filter.judge_urls(corpus_table(spark, tables_dir, "pages"))
