@@ -8,8 +8,9 @@ the result certify its number.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,30 +42,33 @@ def count_above(v: np.ndarray, shift: float) -> int:
         d = int(size.diagonal().argmax())
         if size[i, j] == 0:
             break
-        if size[d, d] >= _PIVOT_SHARE * size[i, j]:
-            pivot, signs = [d], int(a[d, d] > 0)
-        else:
-            pivot, signs = [i, j], 1          # such a block has one eigenvalue of each sign
-        positive += signs
-        rest = np.delete(np.arange(len(a)), pivot)
-        side = a[np.ix_(rest, pivot)]
-        a = a[np.ix_(rest, rest)] - side @ np.linalg.solve(a[np.ix_(pivot, pivot)], side.T)
+        pivot = [d] if size[d, d] >= _PIVOT_SHARE * size[i, j] else [i, j]
+        # A pivot block of order two has one eigenvalue of each sign.
+        positive += int(a[d, d] > 0) if len(pivot) == 1 else 1
+        side = a[:, pivot]
+        a -= side @ np.linalg.solve(a[np.ix_(pivot, pivot)], side.T) if len(pivot) > 1 else side * (side.T / a[d, d])
+        for p in sorted(pivot, reverse=True):      # the last row takes the place of a pivot's
+            a[p], a[:, p] = a[-1], a[:, -1]
+            a = a[:-1, :-1]
     return positive
 
 
-def _isolate(v: np.ndarray, k: int, high: float, width: float) -> tuple[float, float, int]:
+def _isolate(above: Callable[[float], int], k: int, high: float, width: float) -> tuple[float, float, int]:
     """An interval that holds eigenvalue `k` from the top, and the number of the last eigenvalue in it.
 
-    It holds no other eigenvalue, unless some lie closer together than `width`.
+    It holds no other eigenvalue, nor does the space of its own length on either
+    side, unless some lie closer together than `width`. `above` counts eigenvalues.
     """
-    low, last, first = 0.0, count_above(v, 0.0), 1 + count_above(v, high)
-    while last > first and high - low > width:
+    low, last, first = 0.0, above(0.0), 1 + above(high)
+    while high - low > width:
+        if last == first and above(2 * low - high) == last and above(2 * high - low) == first - 1:
+            break
         middle = (low + high) / 2
-        above = count_above(v, middle)
-        if above >= k:
-            low, last = middle, above
+        number = above(middle)
+        if number >= k:
+            low, last = middle, number
         else:
-            high, first = middle, above + 1
+            high, first = middle, number + 1
     return low, high, last
 
 
@@ -79,19 +83,22 @@ def _eigenvectors(v: np.ndarray, low: float, high: float, size: int, found: np.n
     """Orthonormal eigenvectors of the `size` eigenvalues between `low` and `high`, orthogonal to those found.
 
     Inverse iteration from the middle leads to the eigenvalue inside, as all
-    others are farther away; then its Rayleigh quotient is the better shift.
+    others are farther away. Once the residual is below half the interval's
+    length, no other eigenvalue can be meant, and the Rayleigh quotient becomes
+    the shift.
     """
     x = np.random.default_rng(len(found)).standard_normal((len(v), size))
     shift = (low + high) / 2
-    for step in range(50):
+    for step in range(100):
         x = _solve(v, shift, x, noise)
         x, _ = np.linalg.qr(x / np.abs(x).max())
         x, _ = np.linalg.qr(x - found.T @ (found @ x))
         quotient = np.einsum("ij,ik,kj->j", x, v, x)
-        if step >= 3 and np.linalg.norm(v @ x - x * quotient) <= noise:
-            break
-        if step >= 3 and size == 1 and low <= quotient[0] <= high:
+        residual = np.linalg.norm(v @ x - x * quotient)
+        if size == 1 and low <= quotient[0] <= high and residual <= (high - low) / 2:
             shift = float(quotient[0])
+        if step >= 3 and residual <= noise:
+            break
     return x.T
 
 
@@ -105,8 +112,9 @@ def leading_eigenpairs(v: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarra
     noise = max(len(v), 8) * _EPS * norm
     count = min(count, count_above(v, len(v) * noise)) if norm else 0
     vectors = np.empty((0, len(v)))
+    above = cache(lambda shift: count_above(v, shift))          # neighbours share most of their first halvings
     while len(vectors) < count:
-        low, high, last = _isolate(v, len(vectors) + 1, 2 * norm, noise)
+        low, high, last = _isolate(above, len(vectors) + 1, 2 * norm, noise)
         size = last - len(vectors)
         vectors = np.vstack([vectors, _eigenvectors(v, low, high, size, vectors, noise)])
     values = np.einsum("ij,jk,ik->i", vectors, v, vectors)

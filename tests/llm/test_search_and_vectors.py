@@ -121,6 +121,16 @@ def test_spectrum_slicing_numbers_close_and_equal_eigenvalues(values):
     assert np.allclose(v @ vectors.T, vectors.T * got, atol=1e-8 * max(1, *values))
 
 
+def test_spectrum_slicing_parts_crowded_eigenvalues():
+    for seed in range(20):
+        rng = np.random.default_rng(seed)
+        x = rng.normal(size=(4000, 48)) * rng.choice([1.0, 1.001, 3.0], 48)
+        v = np.cov(x.T)
+        got, vectors = whitening.leading_eigenpairs(v, 16)
+        assert np.allclose(got, np.linalg.eigvalsh(v)[::-1][:16], rtol=1e-12)
+        assert np.allclose(v @ vectors.T, vectors.T * got, atol=1e-11)
+
+
 def _by_rules(url):
     """Host, path and the longest fitting rule, by plain Python."""
     rest = url.partition("://")[2] if url and "://" in url else ""
