@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.llm.storage import joined_ranges, stored, whole_groups, whole_text
+from parcelflow.llm.storage import Scratch, joined_ranges, stored, whole_groups, whole_text
 from parcelflow.llm.suffix_order import suffix_order
 
 LENGTH = 400
@@ -18,6 +18,7 @@ LENGTH = 400
 BLOCK = 25
 GROUP_LIMIT = 2_000
 SYMBOLS_AT_ONCE = 50_000
+SIEVE_BITS = 26
 
 _STEP = 0x9E3779B97F4A7C15
 _BYTE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -72,18 +73,44 @@ def window_runs(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     return first, last, at[first], grams[at[first]].view(np.int64), span.view(np.int64)
 
 
-def _all_runs(docs: DataFrame, length: int) -> DataFrame:
+def _shared_anchors(docs: DataFrame, length: int) -> DataFrame:
+    """The anchors that more than one run has; counted in each batch first."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [window_runs(text, length)[3] for text in batch.column("text").to_pylist() if len(text) >= length]
+            anchors, n = np.unique(np.concatenate(found or [np.empty(0, np.int64)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(n, pa.int32())], names=["anchor", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "anchor long, n int").groupBy("anchor").agg(F.sum("n").alias("n"))
+    return counts.filter("n > 1").select("anchor")
+
+
+def _sieve(anchors: DataFrame):
+    """A broadcast bitmap of fixed size that lets all the anchors through, and few others."""
+    bit = F.col("anchor").bitwiseAND(F.lit((1 << SIEVE_BITS) - 1))
+    found = (anchors.groupBy(F.shiftright(bit, 6).alias("place"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(anchor & 63 as int)))").alias("bits")).toArrow())
+    bits = np.zeros(1 << (SIEVE_BITS - 6), np.int64)
+    bits[found["place"].to_numpy()] = found["bits"].to_numpy()
+    return anchors.sparkSession.sparkContext.broadcast(bits)
+
+
+def _runs_with(docs: DataFrame, length: int, anchors) -> DataFrame:
+    """Runs of windows whose anchor passes the sieve."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["key", "first", "last", "anchor_at", "anchor", "span"]
         types = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
         for batch in batches:
-            found = [(key, *window_runs(text, length)) for key, text in
-                     zip(batch.column("key").to_pylist(), batch.column("text").to_pylist()) if len(text) >= length]
-            for part in range(0, len(found), 1000):
-                some = found[part:part + 1000]
-                keys = np.repeat([f[0] for f in some], [f[1].size for f in some])
-                columns = [keys, *(np.concatenate([f[k] for f in some]) for k in range(1, 6))]
-                yield pa.RecordBatch.from_arrays([pa.array(c).cast(t) for c, t in zip(columns, types)], names=names)
+            columns: list[list] = [[] for _ in names]
+            for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
+                if len(text) >= length:
+                    found = window_runs(text, length)
+                    low = found[3] & ((1 << SIEVE_BITS) - 1)
+                    kept = np.flatnonzero((anchors.value[low >> 6] >> (low & 63)) & 1)
+                    for column, values in zip(columns, (np.full(kept.size, key), *(f[kept] for f in found))):
+                        column.append(values)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(c or [np.empty(0, np.int64)])).cast(t) for c, t in zip(columns, types)], names=names)
 
     return docs.mapInArrow(run, _RUNS)
 
@@ -183,16 +210,17 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(key, start, stop): byte ranges made of strings of `length` bytes that also start elsewhere.
 
     `docs` has a `key` for each row and `text` as bytes; equal rows may share a
-    key. Ranges may overlap. First whole runs of windows are compared by hash,
-    which settles copies. Runs that share only their anchor with others, at the
+    key. Ranges may overlap. Only windows whose anchor occurs elsewhere are kept at
+    all. First whole runs of windows are compared by hash, which settles copies. Runs that share only their anchor with others, at the
     edges of repeated passages, are cut into blocks whose suffixes are put in order.
     """
-    runs = stored(_all_runs(docs, length), "runs")
-    spans = stored(runs.groupBy("anchor", "span").agg(
+    scratch = Scratch(docs.sparkSession)
+    runs = scratch.stored(_runs_with(docs, length, _sieve(_shared_anchors(docs, length))), "runs")
+    spans = scratch.stored(runs.groupBy("anchor", "span").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first", "last", "anchor_at")).alias("at")), "spans")
     shared = spans.groupBy("anchor").agg(F.count(F.lit(1)).alias("spans")).filter("spans > 1").select("anchor")
     open_runs = spans.join(shared, "anchor").select("at.*", (F.col("n") == 1).alias("single"))
-    blocks = stored(_blocks_of(docs, open_runs, length), "blocks")
+    blocks = scratch.stored(_blocks_of(docs, open_runs, length), "blocks")
     sizes = blocks.groupBy("core").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     sized = blocks.join(sizes, "core")
     calm = sized.filter(F.col("n") <= GROUP_LIMIT).drop("n").repartition("core").sortWithinPartitions("core")
@@ -200,7 +228,9 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     crowded = _search_crowded(sized.filter(F.col("n") > GROUP_LIMIT).drop("n"), length)
     copies = runs.join(spans.filter("n > 1").select("span"), "span").select(
         "key", F.col("first").alias("start"), (F.col("last") + length).alias("stop"))
-    return copies.unionByName(edges).unionByName(crowded)
+    found = stored(copies.unionByName(edges).unionByName(crowded), "repeats")
+    scratch.clear()
+    return found
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
