@@ -116,6 +116,15 @@ def first_listing_url(body: Column, prefix: str = LISTING_PREFIX) -> Column:
     return F.when(~F.contains(url, F.lit("&")), url)
 
 
+# A unit of a listing page: its number, bedrooms and monthly rent.
+LISTING_UNIT = r'<li class="unit">Unit [0-9]+: ([0-9]+) bd, [$]([0-9]+)/mo</li>'
+
+
+def unit_numbers(body: Column, group: int) -> Column:
+    """Bedrooms (group 1) or monthly rent (group 2) of each unit on a listing page."""
+    return F.transform(F.regexp_extract_all(body, F.lit(LISTING_UNIT), F.lit(group)), lambda n: n.try_cast("long"))
+
+
 def takes_detail(summary: Column) -> Column:
     """A summary with the exact delinquent flag text that ends with a closing brace and white space."""
     return (F.contains(summary, F.lit(DELINQUENT_FLAG_TEXT))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.functions.documents import failed_attempt, first_listing_url
+from parcelflow.functions.documents import failed_attempt, first_listing_url, unit_numbers
 
 FETCH_COLUMNS = ["fetch_id", "county", "parcel_id", "doc_kind", "url", "body", "fetched_at"]
 TAX_BILL_HTML = "tax_bill_html"
@@ -114,3 +114,17 @@ def build_address_info(addresses: DataFrame, fetches: DataFrame) -> DataFrame:
         F.col("address_street_num").alias("street_number"), F.col("address_unit_num").alias("unit_number"),
         F.col("address_zip").alias("zipcode"), F.col("address_zip_extension").alias("zipcode_extension"),
         "url", "last_downloaded")
+
+
+def listing_rents(pages: DataFrame, values: DataFrame) -> DataFrame:
+    """Units, bedrooms and rent of each listing page beside the building's assessed value and gross yield."""
+    def total(numbers: F.Column) -> F.Column:
+        return F.aggregate(numbers, F.lit(0).cast("long"), lambda a, n: a + F.coalesce(n, F.lit(0)))
+
+    page = F.coalesce("html_contents", F.lit(""))
+    rents = pages.select("county", "parcel_id", F.size(unit_numbers(page, 1)).cast("long").alias("units"),
+                         total(unit_numbers(page, 1)).alias("bedrooms"), total(unit_numbers(page, 2)).alias("monthly_rent"))
+    assessed = values.select("county", "parcel_id",
+                             (F.col("taxes_land_value") + F.col("taxes_improvement_value")).alias("assessed_value"))
+    gross = F.when(F.col("units") > 0, F.try_divide(12 * F.col("monthly_rent"), F.col("assessed_value")))
+    return rents.join(assessed, ["county", "parcel_id"], "left").withColumn("gross_yield", gross.cast("double"))

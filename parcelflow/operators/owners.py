@@ -243,3 +243,22 @@ def cluster_delinquency(roll: DataFrame, clusters: DataFrame, flags: DataFrame)
         F.coalesce(F.sum(F.when(positive, F.col("delinquent_tax_bill"))), F.lit(0)).cast("decimal(18,2)")
         .alias("delinquent_total"))
     return agg.filter(F.col("delinquent_parcels") >= 1)
+
+
+CONTACT_COLUMNS = ["owner_name_last", "ma_street_address_last", "ma_unit_number_last", "ma_city_last", "ma_state_last",
+                   "ma_zip_code_last"]
+
+
+def owner_contact_list(features: DataFrame) -> DataFrame:
+    """One row per owner and mailing address with all their parcels that show a lead signal.
+
+    `features` holds the current row of each parcel: the latest owner and mailing
+    values, the bills, and the booleans `moved`, `left_home` and `delinquent`.
+    """
+    signals = ["moved", "left_home", "delinquent"]
+    leads = features.filter(F.col("moved") | F.col("left_home") | F.col("delinquent")).filter(
+        F.col("owner_name_last").isNotNull() & F.col("ma_street_address_last").isNotNull())
+    owed = F.sum(F.when(F.col("delinquent_tax_bill") > 0, F.col("delinquent_tax_bill")))
+    return leads.groupBy(*CONTACT_COLUMNS).agg(
+        F.sort_array(F.collect_list(F.concat_ws(":", *KEY))).alias("parcels"), *[F.count_if(s).alias(s) for s in signals],
+        F.coalesce(owed, F.lit(0)).cast("decimal(18,2)").alias("delinquent_total"))

@@ -79,3 +79,8 @@ def search_requests_for(addresses: DataFrame, site: str = SEARCH_SITE, search_ur
 
 def search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search_requests_for(O.address_table(roll_info(spark, tables_dir)))
+
+
+def listing_rents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the listed buildings rent for, against what they are assessed at."""
+    return L.listing_rents(L.build_listing_pages(web_fetches(spark, tables_dir)), O.value_table(roll_info(spark, tables_dir)))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from parcelflow.operators import history as H
 from parcelflow.operators import owners as O
 from parcelflow.operators import taxes as T
 from parcelflow.operators.history import snapshot_calendar
@@ -78,3 +80,13 @@ def delinquency_by_owner_cluster(spark: SparkSession, tables_dir: str) -> DataFr
 def owner_holdings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flat table of who held which parcel from when to when."""
     return O.owner_holdings(roll_info(spark, tables_dir))
+
+
+def owner_contact_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whom to write to: owners who moved or left their home, or owe much tax, with their parcels."""
+    flags = T.tax_flags(tax_status(spark, tables_dir))
+    features = H.parcel_features(roll_info(spark, tables_dir), flags, columns=[*H.LEAD_COLUMNS, H.OCCUPIED],
+                                 keep=["is_newest"]).filter("is_newest")
+    return O.owner_contact_list(features.select(
+        "*", H.lead_condition().alias("moved"), F.col("owner_move_out").alias("left_home"),
+        F.coalesce("interesting_property", F.lit(False)).alias("delinquent")))
