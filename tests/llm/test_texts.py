@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.llm import personal_data, spot_signatures, suffix_model, toxicity
 from parcelflow.llm.page_text import extract_main_text
+from parcelflow.llm.tree_matching import Outline, align
 
 BASE = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
         "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -197,3 +198,54 @@ def test_template_inside_articles_goes_but_copies_stay(spark):
     bodies = [f"<article><p>Text number {k} of this site{notice}</article>" for k in range(5)]
     assert _page_texts(spark, bodies) == [f"Text number {k} of this site" for k in range(5)]
     assert _page_texts(spark, ["<article><p>One text<p>copied often</article>"] * 4) == ["One text copied often"] * 4
+
+
+def test_short_articles_lose_long_menus(spark):
+    menu = "".join(f"<div class=top>Part {k} of this long list of places to go</div>" for k in range(12))
+    assert _page_texts(spark, [f"{menu}<div class=text><p>Note {k}</div>" for k in range(5)]) == [f"Note {k}" for k in range(5)]
+
+
+def test_names_of_headings_and_paragraphs_do_not_matter(spark):
+    body = "<article><h2 id='comments-on-policy'>Comments</h2><p class='search'>Found <mark class=search>it</mark></p>{}</article>"
+    assert _page_texts(spark, [body.format("<div class=comments>First!</div>")]) == ["Comments Found it"]
+
+
+def test_slots_survive_parts_that_some_pages_lack(spark):
+    body = "<div>{}<div><div>{}</div><div>Read more of our texts</div></div></div>"
+    bodies = [body.format("<section>Extra</section>" * (k % 2), f"Text {k}") for k in range(8)]
+    assert _page_texts(spark, bodies) == [f"Text {k}" for k in range(8)]
+
+
+def _most_partners(a, b):
+    """The greatest weight of a matching, by trying every choice for the last children."""
+    def forest(left, right):
+        if not left or not right:
+            return 0
+        return max(forest(left[:-1], right), forest(left, right[:-1]),
+                   forest(left[:-1], right[:-1]) + tree(left[-1], right[-1]))
+
+    def tree(i, j):
+        same = a.rows[i][1] == b.rows[j][1]
+        return (1 + same + forest(a.below[i], b.below[j])) if a.tags[i] == b.tags[j] else 0
+
+    return tree(0, 0)
+
+
+def test_alignment_is_a_largest_matching():
+    r = random.Random(3)
+
+    def page():
+        rows, depth = [(0, "body")], 0
+        for _ in range(r.randrange(9)):
+            depth = r.randint(1, min(3, depth + 1))
+            rows.append((depth, r.choice(["div", "div a", "div b", "ul", "p"])))
+        return Outline(rows)
+
+    for _ in range(200):
+        a, b = page(), page()
+        partners = align(a, b)
+        pairs = [(i, j) for i, j in enumerate(partners) if j >= 0]
+        assert len({j for _, j in pairs}) == len(pairs)
+        assert all(i == 0 or partners[a.parents[i]] == b.parents[j] for i, j in pairs)
+        assert sum(1 + (a.rows[i][1] == b.rows[j][1]) for i, j in pairs) == _most_partners(a, b)
+        assert str(Outline.read(str(a))) == str(a)
