@@ -18,7 +18,6 @@ from parcelflow.llm.storage import stored, whole_text
 
 WORD = re.compile(r"\w+")
 TRAINING_ROWS = 20_000
-LEXICON_TERMS = 5_000
 STEM_LETTERS = (4, 5, 6)
 CONTEXT_WORDS = 8
 REMEMBERED_WORDS = 300_000
@@ -39,7 +38,7 @@ class LexiconTrie:
         self.weights = weights
         self.stems = {t[:-1]: w for t, w in weights.items() if t.endswith("*")}
         self.root: dict = {}
-        self.heads, self.tails = set(), set()
+        self.heads, self.tails, self.longest = set(), set(), 0
         for term in weights:
             if not term.endswith("*") and len(term) >= 5:
                 node = self.root
@@ -47,6 +46,7 @@ class LexiconTrie:
                     node = node.setdefault(letter, {})
                 node[""] = term
                 half = len(term) // 2
+                self.longest = max(self.longest, len(term))
                 self.heads.add(term[:half])
                 self.tails.add(term[half:])
 
@@ -62,6 +62,8 @@ class LexiconTrie:
         edit leaves one half of a term as it was, which rules out most words.
         """
         size = len(word)
+        if size > self.longest + 1:
+            return 0.0
         if not (any(word[:n] in self.heads for n in range((size - 1) // 2, (size + 1) // 2 + 1))
                 or any(word[-n:] in self.tails for n in range(size // 2, size // 2 + 2))):
             return 0.0
@@ -99,7 +101,7 @@ class _Words(dict):
 
     def __missing__(self, word: str):
         weight = self.trie.exact(word)
-        close = 0.0 if weight or not 4 <= len(word) <= 24 else self.trie.misspelled(word)
+        close = 0.0 if weight or len(word) < 4 else self.trie.misspelled(word)
         found = (weight, False) if weight else (close, True) if close else None
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
@@ -166,7 +168,8 @@ def _learn_lexicon(sample: DataFrame) -> dict[str, float]:
     """Terms and stems that mark toxic texts, with their log-odds.
 
     A term must pass a likelihood-ratio test whose bar rises with the number of
-    terms tried, so that rare words of a few texts do not get in.
+    terms tried, so that rare words of a few texts do not get in. All terms that
+    pass are kept; the labelled sample bounds them.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,7 +195,7 @@ def _learn_lexicon(sample: DataFrame) -> dict[str, float]:
     bar = 2 * math.log(max(2, counts.count())) + 1
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
     rows = (counts.filter(F.col("toxic") > 0).select("term", ratio.alias("ratio"), odds.alias("odds"))
-            .filter((F.col("ratio") >= bar) & (F.col("odds") >= 2)).orderBy(F.desc("ratio"), "term").limit(LEXICON_TERMS))
+            .filter((F.col("ratio") >= bar) & (F.col("odds") >= 2)))
     return {r["term"]: r["odds"] for r in rows.collect()}
 
 
@@ -219,7 +222,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     labels = labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select(
         "doc_id", F.col("toxic").cast("int").alias("toxic"))
     part = min(1.0, rows / max(1, labels.count()))
-    chosen = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000))
+    chosen = labels.filter(F.xxhash64("doc_id") <= F.lit(min((1 << 63) - 1, int((part - 0.5) * (1 << 64)))))
     sample = (docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
               .groupBy("text").agg(F.max("toxic").alias("toxic")))
     sample = stored(sample, "labelled")
