@@ -159,6 +159,15 @@ def test_exported_text_keeps_its_line_breaks(spark, tmp_path):
     assert sorted(map(tuple, read_exported_csv(spark, path, df.schema).collect())) == rows
 
 
+def test_exported_text_keeps_its_spaces_and_emptiness(spark, tmp_path):
+    from parcelflow.operators.export import export_csv, read_exported_csv
+    rows = [("p1", "  ELM ST ", 1), ("p2", "", None), ("p3", None, 3), ("p4", " ", 4)]
+    df = spark.createDataFrame(rows, "parcel_id string, address string, n long")
+    path = str(tmp_path / "out")
+    export_csv(df, path)
+    assert sorted(map(tuple, read_exported_csv(spark, path, df.schema).collect())) == rows
+
+
 def test_conform_types_and_sets_aside_null_keys(spark):
     from pyspark.sql import types as T
 
