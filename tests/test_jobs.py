@@ -201,3 +201,16 @@ def test_scoring_reuses_a_saved_model(spark, small, tmp_path, monkeypatch):
     second = PM.SaleModelRun(spark, small, str(tmp_path / "model"))
     assert first.path == second.path
     assert sorted(map(tuple, first.scores.collect())) == sorted(map(tuple, second.scores.collect()))
+
+
+def test_sale_model_builds_the_roll_once_for_fit_and_error(spark, small, tmp_path, monkeypatch):
+    built = []
+
+    def counted(*args):
+        built.append(args)
+        return roll_info(*args)
+
+    monkeypatch.setattr(PM, "roll_info", counted)
+    run = PM.SaleModelRun(spark, small, str(tmp_path / "model"))
+    assert run.record_error().count() == 1
+    assert len(built) == 1
