@@ -57,6 +57,23 @@ def test_stored_upsert_rewrites_only_touched_keys(spark, tmp_path):
     assert _rows(store.read("t", 1)) == _rows(first)
 
 
+def test_upsert_of_new_partitions_writes_its_rows_once(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "s"))
+    store.commit(SPECS, upserts={"t": spark.createDataFrame([("A", "1", "x", 1)], ROW)})
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    kept = set(os.listdir(spark.sparkContext.getCheckpointDir().removeprefix("file:")))
+    store.commit(SPECS, upserts={"t": spark.createDataFrame([("A", "2", "y", 2)], ROW).mapInArrow(count, ROW)})
+    assert computed.value == 1
+    assert set(os.listdir(spark.sparkContext.getCheckpointDir().removeprefix("file:"))) == kept
+    assert _rows(store.read("t")) == [("A", "1", "x", 1), ("A", "2", "y", 2)]
+
+
 def test_stopped_commit_leaves_the_old_tables_and_a_rerun_completes(spark, tmp_path, monkeypatch):
     store = TableStore(spark, str(tmp_path / "s"))
     old = {"t": spark.createDataFrame([("A", "1", "x", 1)], ROW), "u": spark.createDataFrame([("a", 1)], "k string, v int")}
