@@ -9,6 +9,7 @@ from parcelflow.operators import history as H
 from parcelflow.operators import owners as O
 from parcelflow.operators import taxes as T
 from parcelflow.operators.history import snapshot_calendar
+from parcelflow.operators.rolls import SNAPSHOT_KEY
 from parcelflow.plans.inputs import roll_info, roll_key_rows
 from parcelflow.plans.tables import job_store, replaced, upserted
 from parcelflow.plans.taxes import tax_status
@@ -58,9 +59,15 @@ def top_owners_by_parcels(spark: SparkSession, tables_dir: str, k: int = 10) ->
     return O.top_owners_by_parcels(roll_info(spark, tables_dir), k)
 
 
+def _owner_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The roll's owners and mailing addresses, computed once for the steps that link and count them."""
+    return reliable_checkpoint(roll_info(spark, tables_dir).select(
+        *SNAPSHOT_KEY, "owner_name", "ma_street_address", "ma_city", "ma_state"))
+
+
 def owner_address_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Owner clusters; each propagation round is checkpointed in the shared folder."""
-    return O.owner_address_clusters(roll_info(spark, tables_dir), reliable_checkpoint)
+    return O.owner_address_clusters(_owner_rows(spark, tables_dir), reliable_checkpoint)
 
 
 def owner_portfolio_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +78,7 @@ def owner_portfolio_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delinquency_by_owner_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delinquent parcels and totals per cluster of owners sharing mailing addresses."""
-    roll = roll_info(spark, tables_dir)
+    roll = _owner_rows(spark, tables_dir)
     clusters = O.owner_address_clusters(roll, reliable_checkpoint)
     flags = T.tax_flags(tax_status(spark, tables_dir))
     return O.cluster_delinquency(roll, clusters, flags)

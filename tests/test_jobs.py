@@ -16,6 +16,7 @@ from parcelflow.operators.owners import top_k_per_group
 from parcelflow.operators.taxes import global_positions, seed_tax_queue
 from parcelflow.plans import history as PH
 from parcelflow.plans import model as PM
+from parcelflow.plans import owners as PO
 from parcelflow.plans.fetches import search_requests_for
 from parcelflow.plans.inputs import roll_info
 
@@ -214,3 +215,22 @@ def test_sale_model_builds_the_roll_once_for_fit_and_error(spark, small, tmp_pat
     run = PM.SaleModelRun(spark, small, str(tmp_path / "model"))
     assert run.record_error().count() == 1
     assert len(built) == 1
+
+
+def _counted_roll(spark, tables, monkeypatch, plans):
+    """Let the jobs of `plans` read a roll that counts each row whenever it is computed."""
+    seen, roll = spark.sparkContext.accumulator(0), roll_info(spark, tables)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(plans, "roll_info", lambda *args: roll.mapInArrow(count, roll.schema))
+    return seen, roll.count()
+
+
+def test_delinquency_by_owner_cluster_computes_the_roll_once(spark, small, monkeypatch):
+    seen, rows = _counted_roll(spark, small, monkeypatch, PO)
+    PO.delinquency_by_owner_cluster(spark, small).collect()
+    assert seen.value == rows
