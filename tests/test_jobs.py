@@ -17,8 +17,10 @@ from parcelflow.operators.taxes import global_positions, seed_tax_queue
 from parcelflow.plans import history as PH
 from parcelflow.plans import model as PM
 from parcelflow.plans import owners as PO
+from parcelflow.plans import releases as PL
 from parcelflow.plans.fetches import search_requests_for
 from parcelflow.plans.inputs import roll_info
+from parcelflow.sources.store import TableStore
 
 
 def test_split_bucket_matches_md5_rule(spark):
@@ -230,6 +232,12 @@ def _counted_roll(spark, tables, monkeypatch, plans):
     return seen, roll.count()
 
 
+def test_release_computes_the_roll_once(spark, small, tmp_path, monkeypatch):
+    seen, rows = _counted_roll(spark, small, monkeypatch, PL)
+    assert PL.publish_release(spark, small, TableStore(spark, str(tmp_path / "s"))).count() == 6
+    assert seen.value == rows
+
+
 def test_delinquency_by_owner_cluster_computes_the_roll_once(spark, small, monkeypatch):
     seen, rows = _counted_roll(spark, small, monkeypatch, PO)
     PO.delinquency_by_owner_cluster(spark, small).collect()
