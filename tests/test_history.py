@@ -90,3 +90,16 @@ def test_result_independent_of_row_order_and_partitions(spark):
     a = sorted(map(tuple, H.change_flags(df).collect()))
     b = sorted(map(tuple, H.change_flags(df.repartition(5).orderBy(F.rand(3))).collect()))
     assert a == b
+
+
+def test_bills_join_once_per_parcel_and_show_on_the_newest_snapshot(spark):
+    rows = [snap(p, d, owner_name="A") for p in ("p", "q") for d in "123"]
+    flags = spark.createDataFrame([("X", "p", 5, 7, True)], "county string, parcel_id string, current_tax_bill int, "
+                                                            "delinquent_tax_bill int, interesting_property boolean")
+    features = H.parcel_features(roll(spark, rows), flags, columns=["owner_name"])
+    got = by_key(features, *H.TAX_COLUMNS)
+    assert got.pop(("p", "3")) == (5, 7, True)
+    assert len(got) == 5 and set(got.values()) == {(None, None, None)}
+    # The plan prints inputs below what reads them: the bills meet parcels, not their repeated snapshots.
+    plan = features._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join Inner") < plan.index("Join LeftOuter")
