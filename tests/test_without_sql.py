@@ -150,6 +150,19 @@ def test_copy_tables_copies_every_table(spark, small):
     assert math.isfinite(sum(src for src, _ in report.values()))
 
 
+def test_copy_tables_keeps_no_second_copy_of_the_roll(spark, small):
+    from parcelflow.plans import operations as PX
+    from parcelflow.session import checkpoint_root
+
+    def checkpoints():
+        root = checkpoint_root(spark).removeprefix("file:")
+        return {name for name in os.listdir(root) if name.startswith("rdd-")}
+
+    before = checkpoints()
+    PX.copy_tables(spark, small)
+    assert checkpoints() == before
+
+
 def _latest_attempts(tables, kind):
     """Latest logged attempt per (county, parcel_id) of one document kind, by (fetched_at, fetch_id)."""
     latest = {}
