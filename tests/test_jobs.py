@@ -6,12 +6,14 @@ import datetime as dt
 import hashlib
 import os
 import random
+import re
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from parcelflow.operators import enrich as E
 from parcelflow.operators import model as M
+from parcelflow.operators import rolls as R
 from parcelflow.operators.owners import top_k_per_group
 from parcelflow.operators.taxes import global_positions, seed_tax_queue
 from parcelflow.plans import history as PH
@@ -19,7 +21,7 @@ from parcelflow.plans import model as PM
 from parcelflow.plans import owners as PO
 from parcelflow.plans import releases as PL
 from parcelflow.plans.fetches import search_requests_for
-from parcelflow.plans.inputs import roll_info
+from parcelflow.plans.inputs import alameda_lines, manifest, roll_info
 from parcelflow.sources.store import TableStore
 
 
@@ -242,3 +244,19 @@ def test_delinquency_by_owner_cluster_computes_the_roll_once(spark, small, monke
     seen, rows = _counted_roll(spark, small, monkeypatch, PO)
     PO.delinquency_by_owner_cluster(spark, small).collect()
     assert seen.value == rows
+
+
+def test_roll_lines_are_cleaned_in_methods_that_the_jvm_compiles(spark, small, capsys):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")        # else no code is generated before the plan runs
+    try:
+        R.normalize_alameda(alameda_lines(spark, small), manifest(spark, small)).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
+
+
+def test_line_digest_reads_missing_fields_as_empty(spark):
+    row = spark.createDataFrame([("a", None, " b")], "x string, y string, z string")
+    assert row.select(R.line_digest(["x", "y", "z"])).first()[0] == hashlib.md5(b"a\t\t b").hexdigest()
