@@ -22,6 +22,7 @@ from parcelflow.plans import owners as PO
 from parcelflow.plans import releases as PL
 from parcelflow.plans.fetches import search_requests_for
 from parcelflow.plans.inputs import alameda_lines, manifest, roll_info
+from parcelflow.sources.layouts import ALAMEDA_FIELDS, SACRAMENTO_FIELDS
 from parcelflow.sources.store import TableStore
 
 
@@ -260,3 +261,19 @@ def test_roll_lines_are_cleaned_in_methods_that_the_jvm_compiles(spark, small, c
 def test_line_digest_reads_missing_fields_as_empty(spark):
     row = spark.createDataFrame([("a", None, " b")], "x string, y string, z string")
     assert row.select(R.line_digest(["x", "y", "z"])).first()[0] == hashlib.md5(b"a\t\t b").hexdigest()
+
+
+def test_good_roll_lines_are_not_checked_field_by_field(spark):
+    def lines(fields, *rows):
+        return spark.createDataFrame([tuple(r.get(f) for f in fields) for r in rows],
+                                     ", ".join(f"{f} string" for f in fields))
+
+    alameda = lines(ALAMEDA_FIELDS, {"apn_short": "1-2", "net_total_value": " +12\u3000", "hpp_value": " "},
+                    {"apn_short": "1-3", "net_total_value": "1\t2"}, {"apn_short": " "})
+    found = R.alameda_line_problems(alameda).select("apn_short", "problems.problem").collect()
+    assert [tuple(r) for r in found] == [("1-3", ["not_an_integer"]), (" ", ["empty_row"])]
+    good = {"mapb": "1", "pg": "2", "pcl": "3", "psub": "4", "land": "7", "value_dt": "1-jan-20"}
+    sacramento = lines(SACRAMENTO_FIELDS, good, good | {"value_dt": "31-FEB-19"}, good | {"pg": None},
+                       good | {"land": "x"}, {"mapb": "MAPB"}, {})
+    found = R.sacramento_line_problems(sacramento).select("problems.problem").collect()
+    assert [r[0] for r in found] == [["bad_date"], ["missing_parcel_id"], ["not_an_integer"], ["header_row"], ["empty_row"]]
