@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -161,6 +163,33 @@ def test_words_depend_on_the_words_before_at_every_corpus_size(spark):
         assert score[0] > score[1] + 25
 
 
+def test_scoring_leaves_no_shuffle_files_of_its_steps(spark):
+    texts = spark.createDataFrame([(k, f"one two three {k % 5} four five") for k in range(50)], "doc_id long, text string")
+
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {f for f in files.split("\n") if "shuffle_" in f and f.endswith(".data")}
+
+    before = shuffled()
+    suffix_model.score_texts(texts, texts)
+    for _ in range(50):      # Spark removes them in the background
+        if shuffled() <= before:
+            break
+        time.sleep(0.2)
+    assert shuffled() <= before
+
+
+def test_words_are_the_same_in_parts(monkeypatch):
+    monkeypatch.setattr(suffix_model, "BYTES_AT_ONCE", 60)
+    texts = [f"Text {k} of Many\tWORDS é" for k in range(40)] + ["", None]
+    found = []
+    for part in suffix_model._parts(iter([pa.record_batch({"text": pa.array(texts, pa.string())})])):
+        places, kinds, starts = suffix_model._words(part["text"])
+        assert part.num_rows < 10
+        found += [[kinds[k].decode() for k in places[a:b]] for a, b in zip(starts, starts[1:])]
+    assert found == [[*re.sub("[A-Z]", lambda m: m[0].lower(), t or "").split(), ""] for t in texts]
+
+
 def test_next_letters_share_one():
     counts = {"": {"a": 50, "b": 50}, "a": {"b": 49, "a": 1}, "b": {"a": 50}}
     tree = suffix_model.SuffixTree(counts, 10, 100)
