@@ -14,6 +14,7 @@ from parcelflow.operators import enrich as E
 from parcelflow.operators import history as H
 from parcelflow.operators import rolls as R
 from parcelflow.operators import san_francisco as SF
+from parcelflow.operators import signals as S
 from parcelflow.operators import taxes as T
 from parcelflow.operators.owners import owner_holdings
 from parcelflow.plans import analytics as PA
@@ -66,17 +67,35 @@ def test_appended_signals_equal_a_full_rebuild(spark, tables, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
     changed = rows_of_spark(PH.append_feature_snapshot(spark, tables, store))
     roll = roll_info(spark, tables)
-    from parcelflow.operators.signals import SIGNAL_COLUMNS, SIGNAL_SOURCES
-    full = H.parcel_features(roll, columns=SIGNAL_SOURCES).select(*SIGNAL_COLUMNS)
+    full = H.parcel_features(roll, columns=S.SIGNAL_SOURCES).select(*S.SIGNAL_COLUMNS)
     dates = defaultdict(list)
     for r in roll.select("county", "source_info_date").distinct().orderBy("source_info_date").collect():
         dates[r[0]].append(r[1])
     recent = {(c, d) for c, ds in dates.items() for d in ds[-2:]}
     want = rows_of_spark(full)
     assert changed == {k: n for k, n in want.items() if (k[0], k[2]) in recent}
-    assert rows_of_spark(store.read("parcel_signals").select(*SIGNAL_COLUMNS)) == want
+    assert rows_of_spark(store.read("parcel_signals").select(*S.SIGNAL_COLUMNS)) == want
     assert rows_of_spark(PH.append_feature_snapshot(spark, tables, store)) == changed
-    assert rows_of_spark(store.read("parcel_signals").select(*SIGNAL_COLUMNS)) == want
+    assert rows_of_spark(store.read("parcel_signals").select(*S.SIGNAL_COLUMNS)) == want
+
+
+def test_next_signals_read_each_input_once(spark, tmp_path):
+    """Parcel 1 is sold, 2 has left the roll, 3 is new and 4 has no values at all."""
+    columns = [c for c in S.SIGNAL_SOURCES if c != H.OCCUPIED]
+    schema = ", ".join(f"{c} string" for c in ("county", "parcel_id", "source_info_date", *columns))
+    row = lambda parcel, date, document, value="x": ("A", parcel, date, *[document if c == "last_doc_date" else value
+                                                                           for c in columns])
+    roll = {"old": [row("1", "2020", "5"), row("2", "2020", "5"), row("4", "2020", None, None)],
+            "new": [row("1", "2021", "6"), row("3", "2021", "5"), row("4", "2021", None, None)]}
+    for name, rows in roll.items():
+        df = spark.createDataFrame(rows, schema)
+        (S.all_signals(df) if name == "old" else df).write.parquet(str(tmp_path / name))
+    changed = S.next_signals(*[spark.read.parquet(str(tmp_path / name)) for name in roll], {"A": "2021"})
+    got = {(r.parcel_id, r.source_info_date): (r.last_doc_date_change, r.future_sale) for r in changed.collect()}
+    assert got == {("1", "2020"): (False, True), ("2", "2020"): (False, False), ("4", "2020"): (False, False),
+                   ("1", "2021"): (True, None), ("2", "2021"): (False, None), ("3", "2021"): (False, None),
+                   ("4", "2021"): (False, None)}
+    assert changed._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == len(roll)
 
 
 def test_release_reports_changes_and_repeats_without_any(spark, tables, tmp_path):

@@ -57,6 +57,16 @@ def test_stored_upsert_rewrites_only_touched_keys(spark, tmp_path):
     assert _rows(store.read("t", 1)) == _rows(first)
 
 
+def test_partitions_are_the_values_that_have_rows(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "s"))
+    rows = spark.createDataFrame([("A", "1", "x", 1), ("A", "20%3A", "y", 2), ("B / =", None, "Ä", 3), ("Ö", "1", "x", 4)], ROW)
+    store.commit(SPECS, upserts={"t": rows.limit(0), "u": rows})
+    assert store.partitions("t") == [] and store.partitions("u") == [()]
+    for _ in range(2):
+        store.commit(SPECS, upserts={"t": rows})
+        assert sorted(store.partitions("t"), key=str) == _rows(store.read("t").select("county", "d").distinct())
+
+
 def test_upsert_of_new_partitions_writes_its_rows_once(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "s"))
     store.commit(SPECS, upserts={"t": spark.createDataFrame([("A", "1", "x", 1)], ROW)})
