@@ -199,6 +199,20 @@ def test_next_letters_share_one():
         assert 0.9 < seen + (0x110000 - 2) * tree.chance(state, "z") < 1 + 1e-9
 
 
+def test_words_are_spelled_by_few_remembered_steps():
+    r = random.Random(6)
+    contexts = {" ": "abc", "a": "bcé", "b": "aa\n", "ab": "cc", " abca": "bb", "bcab": "é", "é": "\n"}     # "abc" has no node
+    counts = {"": dict.fromkeys("abcé\n", 9)} | {c: dict.fromkeys(x, 900 + k) for k, (c, x) in enumerate(contexts.items())}
+    tree = suffix_model.SuffixTree(counts, 10, 100)
+    assert {" abca", "bcab"} <= tree.nodes.keys() and "abc" not in tree.nodes
+    words = ["".join(r.choices("abcé日", k=r.randrange(1, 15))).encode() for _ in range(3000)]
+    for word in words:
+        letters = suffix_model.letters_of(word, tree.depth)
+        assert tree.word(word) == tree.goes_on + sum(math.log10(tree.chance(tree.state(x[:-1]), x[-1])) for x in letters)
+    assert tree.word(b"") == tree.ends
+    assert len(tree._letters) <= 6 * (1 + sum(map(len, tree.nodes)))
+
+
 def test_pages_keep_the_article_only(spark):
     frame = ("<html><head><title>Site</title><script>var a = '<p>';</script></head><body><nav>Home News</nav>"
              "<div class=top>Daily site</div><div class=text>{}</div><div class=sidebar>Links</div><footer>About</footer></body></html>")
